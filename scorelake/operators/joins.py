@@ -1,0 +1,21 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only if it provably has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the (small) side.  A
+    larger side is returned unmarked, so the join falls back to a shuffle
+    join that adaptive execution can still convert or split at run time.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

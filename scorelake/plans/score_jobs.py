@@ -19,6 +19,7 @@ from scorelake.operators.joins import broadcast_if_small
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, percent_1dp
 from scorelake.plans import medallion
 from scorelake.session import new_run_folder
+from scorelake.sources import uploads
 from scorelake.sources.history import observed_overwrite, write_history as read_history
 from scorelake.sources.tables import TABLE_SCHEMAS, read_table, table_path, table_scan
 
@@ -244,3 +245,45 @@ def distinct_students_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = _with_courses(rows, spark, data_dir, ["term"], "inner")
     return joined.groupBy("term").agg(
         F.approx_count_distinct("student_id", 0.01).alias("approx_students"))
+
+
+# -- raw uploads ----------------------------------------------------------------
+
+def csv_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.csv_score_ingest(read_table(spark, data_dir, "score_uploads"))
+
+
+def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_file_audit(read_table(spark, data_dir, "score_uploads"))
+
+
+def incremental_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge score rows batch by batch (split at received_at quartiles).
+
+    The batches are applied newest first and one is applied twice, to show
+    that the stored result does not depend on arrival order or repeats.
+    """
+    from scorelake.plans import incremental
+
+    rows = score_rows(spark, data_dir)
+    batches = versions.split_batches(rows, incremental.quartile_cutoffs(rows))
+    root = new_run_folder(spark, "latest_merge")
+    order = list(reversed(range(len(batches)))) + [0]
+    for i in order:
+        incremental.merge_batch(spark, root, batches[i], f"batch-{i}")
+    return incremental.read_latest(spark, root)
+
+
+def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fail-risk scores for every Gold row from marks known before the final."""
+    from scorelake.operators import early_warning
+
+    return early_warning.early_warning(gold_rows_with_marks(spark, data_dir),
+                                       new_run_folder(spark, "early_warning_model"))
+
+
+def gold_rows_with_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows (with raw marks) carrying the Gold labels."""
+    silver = silver_rows(spark, data_dir)
+    return (silver.transform(scoring.letter_grade).transform(scoring.pass_fail)
+            .transform(scoring.at_risk).transform(scoring.gpa_trend))

@@ -117,3 +117,14 @@ SELECT line_id, room_id, recipient,
   CASE WHEN ok AND json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') END AS msg_type,
   CASE WHEN ok AND json_type(j, '$.role') = 'VARCHAR' THEN json_extract_string(j, '$.role') END AS role
 FROM r"""
+
+ROOM_OCCUPANCY_FINAL = f"""WITH {TIMELINE_CTE}
+SELECT room_id, occupancy FROM (
+  SELECT room_id, arg_max(occupancy, seq) AS occupancy FROM tl GROUP BY room_id) x
+WHERE occupancy > 0"""
+
+ROOM_ACTIVITY_WINDOWS = f"""WITH {MESSAGE_CLEAN_CTE}
+SELECT room_id, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS message_count, count(DISTINCT conn_id) AS distinct_senders
+FROM clean GROUP BY ALL"""

@@ -25,26 +25,32 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded role dealing for every room that has not started."""
     return games.role_assignment(read_table(spark, data_dir, "room_members"), DEFAULT_SEED)
 
 
 def action_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game action accepted or rejected, with the reason."""
     return games.action_validation(actions(spark, data_dir), roster(spark, data_dir))
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions per phase, actor role and rejection reason."""
     return games.rejection_summary(_validated(spark, data_dir))
 
 
 def night_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and round: first accepted kill, whether healed, the victim."""
     return games.night_resolution(_validated(spark, data_dir))
 
 
 def vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes per target in each day round, marking the leaders."""
     return games.vote_tally(_validated(spark, data_dir))
 
 
 def day_vote_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and round: votes cast, top count, leaders, eliminated member."""
     return games.day_vote_resolution(_validated(spark, data_dir))
 
 
@@ -59,12 +65,15 @@ def roster_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active werewolves, other active roles and the winner of every started room."""
     return games.room_outcome(roster(spark, data_dir))
 
 
 def room_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One state record per started room: active roles, dead members, outcome."""
     return games.room_snapshot(roster(spark, data_dir))
 
 
 def game_round_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of every started room round by round until a side wins."""
     return games.game_round_replay(actions(spark, data_dir), roster(spark, data_dir))

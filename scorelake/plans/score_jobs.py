@@ -112,24 +112,29 @@ def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- profiling ----------------------------------------------------------------
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the raw score rows: type, NULL count and out-of-range mark count."""
     return quality.ingest_quality_report(score_rows(spark, data_dir))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, NaN count, mean, sample stddev, min and max of every numeric score column."""
     return reports.describe_numeric(score_rows(spark, data_dir), NUMERIC_SCORE_COLUMNS)
 
 
 def silver_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of total score, grade and previous GPA over Silver rows."""
     return reports.describe_numeric(silver_rows(spark, data_dir),
                                     ["total_score", "grade_10", "previous_gpa"],
                                     with_nan_count=False)
 
 
 def duplicate_submission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course/student pairs submitted more than once, with versions, files and arrival span."""
     return versions.duplicate_submission_report(score_rows(spark, data_dir))
 
 
 def unknown_course_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course ids used by score rows but missing from the course table."""
     return versions.unknown_course_report(score_rows(spark, data_dir), courses(spark, data_dir))
 
 
@@ -152,30 +157,37 @@ def latest_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- Gold reports -------------------------------------------------------------
 
 def grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows per letter-grade band, ordered A to F."""
     return reports.sorted_report(reports.grade_histogram(gold_rows(spark, data_dir)), ["letter_grade"])
 
 
 def course_grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows per letter-grade band within each course."""
     return reports.grade_histogram(gold_rows(spark, data_dir), by=("course_id",))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row grade summary of all Gold rows."""
     return reports.score_distribution(gold_rows(spark, data_dir))
 
 
 def course_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade summary per course."""
     return reports.score_distribution(gold_rows(spark, data_dir), by=("course_id",))
 
 
 def at_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of Gold rows flagged at risk."""
     return reports.at_risk_rate(gold_rows(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort report: totals, pass/fail/at-risk counts with shares, mean grade."""
     return reports.cohort_summary(gold_rows(spark, data_dir))
 
 
 def course_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort report per course, with course code and term."""
     summary = reports.cohort_summary(gold_rows(spark, data_dir), by=("course_id",))
     out = _with_courses(summary, spark, data_dir, ["course_code", "term"], "left")
     return out.select("course_id", "course_code", "term", "total", "pass_count", "pass_pct",
@@ -183,18 +195,22 @@ def course_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attendance_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and mean grade per (lectures, labs) attendance pair."""
     return reports.attendance_impact(gold_rows(spark, data_dir))
 
 
 def course_attendance_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and mean grade per attendance pair within each course."""
     return reports.attendance_impact(gold_rows(spark, data_dir), by=("course_id",))
 
 
 def attendance_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each attendance measure with the grade."""
     return reports.attendance_corr(gold_rows(spark, data_dir))
 
 
 def top_attendance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty attendance pairs with the highest mean grade."""
     return reports.top_attendance_groups(reports.attendance_impact(gold_rows(spark, data_dir)))
 
 
@@ -206,10 +222,12 @@ def risk_alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gpa_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows per GPA-trend label within each course."""
     return reports.gpa_trend_summary(gold_rows(spark, data_dir))
 
 
 def term_faculty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct students, mean grade, pass and risk shares per term and faculty."""
     gold = _with_courses(gold_rows(spark, data_dir), spark, data_dir, ["term", "faculty"], "inner")
     agg = gold.groupBy("term", "faculty").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -224,18 +242,22 @@ def term_faculty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best students of every course by their best grade."""
     return reports.course_leaderboard(gold_rows(spark, data_dir))
 
 
 def student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student across courses: counts, mean/min/max grade, failures, ever at risk."""
     return reports.student_summary(gold_rows(spark, data_dir))
 
 
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade summary per (gender, age) exactly as recorded."""
     return reports.demographic_breakdown(gold_rows(spark, data_dir))
 
 
 def grade_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of the grade per course."""
     return reports.grade_quantiles_approx(gold_rows(spark, data_dir))
 
 
@@ -250,10 +272,12 @@ def distinct_students_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- raw uploads ----------------------------------------------------------------
 
 def csv_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed score rows parsed from raw uploaded CSV lines."""
     return uploads.csv_score_ingest(read_table(spark, data_dir, "score_uploads"))
 
 
 def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: header, blank, data, bad-width and unparsable line counts."""
     return uploads.upload_file_audit(read_table(spark, data_dir, "score_uploads"))
 
 

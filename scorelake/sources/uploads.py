@@ -44,54 +44,65 @@ def classified_lines(uploads: DataFrame) -> DataFrame:
             .when(text == "", F.lit("blank"))
             .otherwise(F.lit("data")))
     return (uploads.withColumn("_text", text).withColumn("line_kind", kind)
-            .withColumn("_fields", F.split(F.col("_text"), _COMMA_OUTSIDE_QUOTES, -1)))
+            .withColumn("_fields", F.when(F.instr(F.col("_text"), '"') > 0,
+                                          F.split(F.col("_text"), _COMMA_OUTSIDE_QUOTES, -1))
+                        .otherwise(F.split(F.col("_text"), ",", -1))))
 
 
-def _field(i: int) -> Column:
-    raw = F.get(F.col("_fields"), i)
-    return F.when(F.size("_fields") > i, raw)
+def _unquote(f: Column) -> Column:
+    quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    return F.when(quoted, f.substr(F.lit(2), F.length(f) - 2)).otherwise(f)
 
 
-def _parsed(name: str, dtype: str, raw: Column) -> Column:
-    quoted = (F.length(raw) >= 2) & raw.startswith('"') & raw.endswith('"')
-    value = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
-    value = F.when(F.length(value) > 0, value)
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Add ``_c0`` .. ``_c11``: the upload fields, unquoted, NULL when absent or empty."""
+    cells = []
+    for i in range(len(UPLOAD_CSV_SCHEMA.fields)):
+        raw = F.when(F.size("_fields") > i, F.get(F.col("_fields"), i))
+        cells.append(F.when(F.length(raw) > 0, raw).alias(f"_r{i}"))
+    unquoted = [F.when(F.length(_unquote(F.col(f"_r{i}"))) > 0, _unquote(F.col(f"_r{i}"))).alias(f"_c{i}")
+                for i in range(len(cells))]
+    with_raw = lines.select("*", *cells)
+    return with_raw.select(*lines.columns, *unquoted)
+
+
+def _parsed(name: str, dtype: str, cell: Column) -> Column:
+    """Typed value of one unquoted cell (NULL when it does not parse)."""
     if name in _TEXT_COLUMNS:
-        return value
-    t = F.trim(value)
+        return cell
+    t = F.trim(cell)
     if dtype in ("bigint", "int"):
-        ok = t.rlike(_WHOLE)
-        return F.when(ok, F.regexp_replace(t, r"\.0*$", "").try_cast(dtype))
-    ok = t.rlike(_DECIMAL) | (t == "NaN")
-    return F.when(ok, t.try_cast("double"))
+        return F.when(t.rlike(_WHOLE), F.regexp_replace(t, r"\.0*$", "").try_cast(dtype))
+    return F.when(t.rlike(_DECIMAL) | (t == "NaN"), t.try_cast("double"))
+
+
+def _typed_columns() -> list[Column]:
+    return [_parsed(f.name, f.dataType.simpleString(), F.col(f"_c{i}")).alias(f.name)
+            for i, f in enumerate(UPLOAD_CSV_SCHEMA.fields)]
 
 
 def csv_score_ingest(uploads: DataFrame) -> DataFrame:
     """Typed score rows from the data lines of uploaded files."""
-    lines = classified_lines(uploads).filter(F.col("line_kind") == "data")
-    cols = [_parsed(f.name, f.dataType.simpleString(), _field(i)).alias(f.name)
-            for i, f in enumerate(UPLOAD_CSV_SCHEMA.fields)]
-    return lines.select("file_name", "line_no", *cols)
+    lines = with_cells(classified_lines(uploads).filter(F.col("line_kind") == "data"))
+    return lines.select("file_name", "line_no", *_typed_columns())
 
 
 def upload_file_audit(uploads: DataFrame) -> DataFrame:
     """Per file: total, header, blank and data lines; bad widths; unparsable numbers."""
-    lines = classified_lines(uploads)
+    lines = with_cells(classified_lines(uploads))
     n = len(UPLOAD_CSV_SCHEMA.fields)
+    typed = lines.select("file_name", "line_kind", "_fields",
+                         *[f"_c{i}" for i in range(n)], *_typed_columns())
     bad = F.lit(False)
     for i, f in enumerate(UPLOAD_CSV_SCHEMA.fields):
-        if f.name in _TEXT_COLUMNS:
-            continue
-        raw = _field(i)
-        parsed = _parsed(f.name, f.dataType.simpleString(), raw)
-        unquoted = _parsed("name", "string", raw)
-        bad = bad | (unquoted.isNotNull() & parsed.isNull())
+        if f.name not in _TEXT_COLUMNS:
+            bad = bad | (F.col(f"_c{i}").isNotNull() & F.col(f.name).isNull())
     data = F.col("line_kind") == "data"
 
     def cnt(pred: Column) -> Column:
         return F.count(F.when(pred, F.lit(1)))
 
-    return (lines.withColumn("_bad", F.coalesce(bad, F.lit(False)))
+    return (typed.withColumn("_bad", F.coalesce(bad, F.lit(False)))
             .groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("total_lines"),
                  cnt(F.col("line_kind") == "header").alias("header_lines"),

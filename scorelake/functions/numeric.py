@@ -80,4 +80,5 @@ def safe_pearson(y: Column, x: Column) -> Column:
     clamps float noise into [-1, 1].
     """
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULLs, so clamp only a present value
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

@@ -220,3 +220,16 @@ def describe_numeric(df: DataFrame, cols: list[str], with_nan_count: bool = True
         parts = ", ".join(f"'{c}', _c{i}, _m{i}, _s{i}, _lo{i}, _hi{i}" for i, c in enumerate(cols))
         names = "column_name, value_count, mean, stddev, min_value, max_value"
     return wide.selectExpr(f"stack({len(cols)}, {parts}) as ({names})")
+
+
+def preview(df: DataFrame, n: int, cols: list[str] | None = None,
+            order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, optionally projected and ordered by a unique key.
+
+    Ordering makes the preview repeatable; Spark runs it as a top-k
+    (``TakeOrderedAndProject``) rather than a full sort.
+    """
+    out = df.select(*cols) if cols else df
+    if order_by:
+        out = out.orderBy(*order_by)
+    return out.limit(n)

@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.operators import cleaning, quality, reports, scoring, versions
+from scorelake.operators import cleaning, early_warning, quality, reports, scoring, versions
 from scorelake.operators.joins import broadcast_if_small
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, percent_1dp
-from scorelake.plans import medallion
+from scorelake.plans import incremental, medallion
 from scorelake.session import new_run_folder
 from scorelake.sources import uploads
 from scorelake.sources.history import observed_overwrite, write_history as read_history
@@ -287,8 +287,6 @@ def incremental_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     The batches are applied newest first and one is applied twice, to show
     that the stored result does not depend on arrival order or repeats.
     """
-    from scorelake.plans import incremental
-
     rows = score_rows(spark, data_dir)
     batches = versions.split_batches(rows, incremental.quartile_cutoffs(rows))
     root = new_run_folder(spark, "latest_merge")
@@ -300,8 +298,6 @@ def incremental_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail-risk scores for every Gold row from marks known before the final."""
-    from scorelake.operators import early_warning
-
     return early_warning.early_warning(gold_rows_with_marks(spark, data_dir),
                                        new_run_folder(spark, "early_warning_model"))
 

@@ -81,33 +81,47 @@ def peak_occupancy(timeline: DataFrame) -> DataFrame:
 
 
 def interval_fanout(points: DataFrame, sessions: DataFrame,
-                    block_width: int = DEFAULT_FANOUT_BLOCK) -> DataFrame:
+                    block_points: int = DEFAULT_FANOUT_BLOCK) -> DataFrame:
     """Pair each point (room, seq) with every session open at it.
 
     A session covers ``join_seq <= seq < leave_seq`` (no upper end while
-    open).  Both sides are keyed by (room, seq block): a session is copied
-    into each block it spans, so the range test only runs against points of
-    the same room and block instead of the whole room.
+    open).  Each room's ``seq`` range is cut into blocks holding about
+    ``block_points`` of its points; both sides are keyed by (room, block)
+    and a session is copied into each block it spans.  The range test then
+    only meets points of the same room and block, and the copies number at
+    most (deliveries / block_points) + one or two per session, however
+    sparse or long-lived the room.  The room statistics are one row per
+    room; joining them to a crowded room's points is the skewed-join case
+    adaptive execution splits.
     """
-    ends = points.groupBy("room_id").agg(F.max("seq").alias("_room_last"))
-    spans = (sessions.join(ends, "room_id")
+    stats = (points.groupBy("room_id")
+             .agg(F.min("seq").alias("_lo"), F.max("seq").alias("_room_last"),
+                  F.count(F.lit(1)).alias("_n"))
+             .withColumn("_width", F.greatest(F.lit(1), F.ceil(
+                 (F.col("_room_last") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(block_points))))))
+
+    def block(seq_col):
+        return F.floor((F.greatest(seq_col, F.col("_lo")) - F.col("_lo")) / F.col("_width"))
+
+    spans = (sessions.join(stats, "room_id")
              .withColumn("_hi", F.coalesce(F.col("leave_seq") - 1, F.col("_room_last")))
-             .filter(F.col("_hi") >= F.col("join_seq"))
-             .withColumn("_blk", F.explode(F.sequence(
-                 F.floor(F.col("join_seq") / block_width), F.floor(F.col("_hi") / block_width))))
+             .withColumn("_hi", F.least(F.col("_hi"), F.col("_room_last")))
+             .filter(F.col("_hi") >= F.greatest(F.col("join_seq"), F.col("_lo")))
+             .withColumn("_blk", F.explode(F.sequence(block(F.col("join_seq")), block(F.col("_hi")))))
              .select("room_id", "_blk", F.col("conn_id").alias("receiver_conn_id"),
                      "join_seq", "_hi"))
-    keyed = points.withColumn("_blk", F.floor(F.col("seq") / block_width))
+    keyed = (points.join(stats.select("room_id", "_lo", "_width"), "room_id")
+             .withColumn("_blk", block(F.col("seq"))).drop("_lo", "_width"))
     cond = [keyed.room_id == spans.room_id, keyed._blk == spans._blk,
             spans.join_seq <= keyed.seq, keyed.seq <= spans._hi]
     return keyed.join(spans, cond).select(keyed["*"], spans.receiver_conn_id).drop("_blk")
 
 
-def message_fanout(events: DataFrame, block_width: int = DEFAULT_FANOUT_BLOCK) -> DataFrame:
+def message_fanout(events: DataFrame, block_points: int = DEFAULT_FANOUT_BLOCK) -> DataFrame:
     """Every 'message' row delivered to each connection present when it was sent."""
     msgs = events.filter(F.col("kind") == "message").select(
         "seq", "room_id", F.col("conn_id").alias("sender_conn_id"))
-    return interval_fanout(msgs, presence_sessions(events), block_width).select(
+    return interval_fanout(msgs, presence_sessions(events), block_points).select(
         "seq", "room_id", "sender_conn_id", "receiver_conn_id")
 
 

@@ -72,7 +72,7 @@ def test_interval_edges(spark):
         (3, 1, 10, "a", "leave", None), (4, 1, 10, "a", "message", "late"),
         (5, 1, 11, "b", "leave", None), (6, 1, 11, "b", "join", None), (7, 1, 11, "b", "join", None),
         (8, 1, None, None, "start", None), (9, 1, 11, "b", "message", "x")])
-    fan = sorted((r.seq, r.receiver_conn_id) for r in presence.message_fanout(ev, block_width=2).collect())
+    fan = sorted((r.seq, r.receiver_conn_id) for r in presence.message_fanout(ev, block_points=2).collect())
     assert fan == [(2, 10), (9, 11)]
     sessions = sorted((r.conn_id, r.join_seq, r.leave_seq) for r in presence.presence_sessions(ev).collect())
     assert sessions == [(10, 1, 3), (11, 6, None)]
@@ -118,3 +118,11 @@ def test_distinct_chatters_within_5pct(spark, sf01):
     assert set(got) == set(exact)
     for room, n in exact.items():
         assert abs(got[room] - n) <= max(1, 0.05 * n)
+
+
+@pytest.mark.parametrize("block_points", [1, 3, 1000])
+def test_fanout_blocks_do_not_change_result(spark, data_root, block_points):
+    data_dir = f"{data_root}/odd"
+    ev = J.events(spark, data_dir)
+    got = rows_of_spark(presence.message_fanout(ev, block_points=block_points))
+    assert got == rows_of_spark(J.message_fanout(spark, data_dir))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scorelake.operators import cleaning, reports, scoring
 from scorelake.operators.quality import table_census
 from scorelake.policy import DEFAULT_POLICY, ScorePolicy
-from scorelake.sources.history import observed_overwrite, record_write
+from scorelake.sources.history import observed_overwrite, record_write, record_writes
 from scorelake.sources.tables import SCORE_ROW_SCHEMA, table_scan
 
 BRONZE = "bronze_students"
@@ -75,12 +75,12 @@ def gold_step(spark: SparkSession, root: str, at: dt.datetime,
     """Label Silver rows, then derive the two aggregate tables from stored Gold."""
     silver = table_scan(spark, layer_path(root, SILVER)).drop("_processed_at")
     rows = observed_overwrite(scoring.student_gpa(silver, policy), layer_path(root, GOLD))
-    record_write(spark, root, GOLD, at, rows)
+    entries = [(GOLD, at, rows)]
     gold = table_scan(spark, layer_path(root, GOLD))
     for table, df in ((DISTRIBUTION, reports.score_distribution(gold)),
                       (ATTENDANCE, reports.attendance_impact(gold))):
-        n = observed_overwrite(df, layer_path(root, table))
-        record_write(spark, root, table, at, n)
+        entries.append((table, at, observed_overwrite(df, layer_path(root, table))))
+    record_writes(spark, root, entries)
     return rows
 
 

@@ -41,9 +41,16 @@ def observed_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 def record_write(spark: SparkSession, root: str, table_name: str, written_at: dt.datetime,
                  rows_written: int, operation: str = "overwrite") -> None:
     """Append one history entry (only after the table write has committed)."""
-    row = [(table_name, written_at, operation, int(rows_written),
-            dt.datetime.now(dt.timezone.utc))]
-    spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(history_path(root))
+    record_writes(spark, root, [(table_name, written_at, rows_written)], operation)
+
+
+def record_writes(spark: SparkSession, root: str,
+                  entries: list[tuple[str, dt.datetime, int]], operation: str = "overwrite") -> None:
+    """Append several history entries in one small write, in the given order."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(name, at, operation, int(n), now + dt.timedelta(microseconds=i))
+            for i, (name, at, n) in enumerate(entries)]
+    spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(history_path(root))
 
 
 def write_history(spark: SparkSession, root: str) -> DataFrame:

@@ -233,3 +233,21 @@ def preview(df: DataFrame, n: int, cols: list[str] | None = None,
     if order_by:
         out = out.orderBy(*order_by)
     return out.limit(n)
+
+
+def risk_reason_summary(gold: DataFrame, by: tuple[str, ...] = ("course_id",)) -> DataFrame:
+    """Per group: at-risk rows and how many carry each risk reason.
+
+    A row can carry several reasons, so the reason counts may sum to more
+    than ``at_risk_rows``.
+    """
+    low_grade = F.coalesce(F.col("grade_10") < 5.0, F.lit(False))
+    low_lectures = F.coalesce(F.col("lectures_attended") < 3.0, F.lit(False))
+    low_labs = F.coalesce(F.col("labs_attended") < 2.0, F.lit(False))
+    return (gold.groupBy(*by)
+            .agg(_n().alias("total_rows"),
+                 _count_if(F.col("at_risk")).alias("at_risk_rows"),
+                 _count_if(low_grade).alias("low_grade_rows"),
+                 _count_if(low_lectures).alias("low_lectures_rows"),
+                 _count_if(low_labs).alias("low_labs_rows"),
+                 _count_if(low_grade & ~low_lectures & ~low_labs).alias("grade_only_rows")))

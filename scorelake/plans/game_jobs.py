@@ -77,3 +77,8 @@ def room_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_round_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of every started room round by round until a side wins."""
     return games.game_round_replay(actions(spark, data_dir), roster(spark, data_dir))
+
+
+def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and day round with counted votes: share of votes that went to the top target."""
+    return games.vote_agreement(games.day_vote_resolution(_validated(spark, data_dir)))

@@ -94,3 +94,8 @@ ROSTER_UPDATE = f"""WITH {_RESOLVED}
 SELECT r.room_id, r.member_id, r.player_name, r.role,
        CASE WHEN x.member_id IS NOT NULL THEN false ELSE r.active END AS active
 FROM roster r LEFT JOIN removed x ON x.room_id = r.room_id AND x.member_id = r.member_id"""
+
+VOTE_AGREEMENT = f"""WITH resolved AS ({DAY_VOTE_RESOLUTION.replace('WITH ', 'WITH ', 1)})
+SELECT room_id, round_no, votes_cast, top_votes, leaders, eliminated_id,
+       CAST(round(CAST(CAST(top_votes / votes_cast AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE) AS agreement
+FROM resolved WHERE votes_cast > 0"""

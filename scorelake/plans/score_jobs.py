@@ -307,3 +307,27 @@ def gold_rows_with_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_rows(spark, data_dir)
     return (silver.transform(scoring.letter_grade).transform(scoring.pass_fail)
             .transform(scoring.at_risk).transform(scoring.gpa_trend))
+
+
+def risk_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course: rows, at-risk rows, rows per risk reason and rows at risk by grade alone."""
+    return reports.risk_reason_summary(gold_rows(spark, data_dir))
+
+
+def correction_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose letter band differs between their first and newest submitted row.
+
+    Only keys whose first and newest rows both pass cleaning are compared.
+    """
+    ends = versions.first_and_latest(score_rows(spark, data_dir))
+
+    def graded(side: str) -> DataFrame:
+        row = ends.select(*[F.col(f"{side}.{c}").alias(c) for c in versions.SCORE_COLUMNS])
+        gold = scoring.student_gpa(scoring.silver_rows(cleaning.clean_scores(row)))
+        return gold.select("course_id", "student_id", F.col("grade_10").alias(f"{side[1:]}_grade"),
+                           F.col("letter_grade").alias(f"{side[1:]}_band"))
+
+    both = graded("_first").join(graded("_last"), ["course_id", "student_id"])
+    return (both.filter(F.col("first_band") != F.col("last_band"))
+            .select("course_id", "student_id", "first_grade", "first_band",
+                    F.col("last_grade").alias("newest_grade"), F.col("last_band").alias("newest_band")))

@@ -265,3 +265,28 @@ SELECT * EXCLUDE (rn) FROM (
 
 LATEST_GOLD_REFRESH = GOLD_ROWS.replace(
     "FROM score_rows WHERE", f"FROM ({LATEST_SCORE_UPSERT}) latest WHERE", 1)
+
+RISK_REASON_SUMMARY = f"""WITH {GOLD_CTES}
+SELECT course_id, count(*) AS total_rows,
+       count(*) FILTER (WHERE at_risk) AS at_risk_rows,
+       count(*) FILTER (WHERE grade_10 < 5.0) AS low_grade_rows,
+       count(*) FILTER (WHERE lectures_attended < 3) AS low_lectures_rows,
+       count(*) FILTER (WHERE labs_attended < 2) AS low_labs_rows,
+       count(*) FILTER (WHERE grade_10 < 5.0 AND coalesce(lectures_attended >= 3, true)
+                        AND coalesce(labs_attended >= 2, true)) AS grade_only_rows
+FROM gold GROUP BY course_id"""
+
+_VERSION_ORDER = _LATEST_ORDER
+
+CORRECTION_BAND_CHANGES = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY course_id, student_id ORDER BY {_VERSION_ORDER}) AS newest_rank,
+            count(*) OVER (PARTITION BY course_id, student_id) AS n
+  FROM score_rows WHERE student_id IS NOT NULL),
+ends AS (SELECT * FROM ranked WHERE n >= 2 AND (newest_rank = 1 OR newest_rank = n)),
+first_rows AS ({GOLD_ROWS.replace("FROM score_rows WHERE", "FROM (SELECT * EXCLUDE (newest_rank, n) FROM ends WHERE newest_rank = n) s WHERE", 1)}),
+last_rows AS ({GOLD_ROWS.replace("FROM score_rows WHERE", "FROM (SELECT * EXCLUDE (newest_rank, n) FROM ends WHERE newest_rank = 1) s WHERE", 1)})
+SELECT f.course_id, f.student_id, f.grade_10 AS first_grade, f.letter_grade AS first_band,
+       l.grade_10 AS newest_grade, l.letter_grade AS newest_band
+FROM first_rows f JOIN last_rows l USING (course_id, student_id)
+WHERE f.letter_grade <> l.letter_grade"""

@@ -19,6 +19,7 @@ CASES = [
     ("day_vote_resolution", S.DAY_VOTE_RESOLUTION),
     ("roster_update", S.ROSTER_UPDATE),
     ("room_outcome", S.ROOM_OUTCOME),
+    ("vote_agreement", S.VOTE_AGREEMENT),
 ]
 
 

@@ -36,6 +36,8 @@ CASES = [
     ("latest_gold_refresh", S.LATEST_GOLD_REFRESH, 12),
     ("silver_refresh", S.SILVER_ROWS, 12),
     ("gold_refresh", S.GOLD_ROWS, 12),
+    ("risk_reason_summary", S.RISK_REASON_SUMMARY, 12),
+    ("correction_band_changes", S.CORRECTION_BAND_CHANGES, 12),
 ]
 
 

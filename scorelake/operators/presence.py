@@ -21,10 +21,11 @@ def presence_transitions(events: DataFrame) -> DataFrame:
     """Join/leave rows with a connection, marked ``effective`` or ignored."""
     jl = events.filter(F.col("kind").isin("join", "leave") & F.col("conn_id").isNotNull())
     w = Window.partitionBy("room_id", "conn_id").orderBy("seq")
-    prev = F.lag("kind").over(w)
-    effective = F.when(F.col("kind") == "join", F.coalesce(prev != "join", F.lit(True))) \
-                 .otherwise(F.coalesce(prev == "join", F.lit(False)))
-    return jl.withColumn("effective", effective)
+    prev = F.col("_prev_kind")
+    effective = (F.when(F.col("kind") == "join", F.coalesce(prev != "join", F.lit(True)))
+                 .otherwise(F.coalesce(prev == "join", F.lit(False))))
+    return (jl.withColumn("_prev_kind", F.lag("kind").over(w))
+            .withColumn("effective", effective).drop("_prev_kind"))
 
 
 def presence_sessions(events: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def test_ingest_and_audit_match_brute_force(spark, data_root, scale):
 def test_hand_made_lines(spark):
     from scorelake.sources.tables import UPLOAD_LINE_SCHEMA
     from scorelake.sources import uploads
+    # made-up upload lines for the test, with a BOM, quotes, bad numbers and odd widths
     lines = [("f", 1, "﻿" + UPLOAD_HEADER + "\r"),
              ("f", 2, '7, "A, B" ,21.0,M,7,5.5,NaN,30,50,abc,3.0,\r'),
              ("f", 3, ""), ("f", 4, UPLOAD_HEADER),

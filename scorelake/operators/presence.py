@@ -12,31 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.operators.ordered import DEFAULT_BLOCK_WIDTH, running_sum
+from scorelake.operators.ordered import DEFAULT_BLOCK_WIDTH, neighbour_values, running_sum
 
 DEFAULT_FANOUT_BLOCK = 4096
 
 
-def presence_transitions(events: DataFrame) -> DataFrame:
+def presence_transitions(events: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Join/leave rows with a connection, marked ``effective`` or ignored."""
     jl = events.filter(F.col("kind").isin("join", "leave") & F.col("conn_id").isNotNull())
-    w = Window.partitionBy("room_id", "conn_id").orderBy("seq")
+    with_prev = neighbour_values(jl, ["room_id", "conn_id"], "seq", ["kind"], "_prev_",
+                                 previous=True, block_width=block_width)
     prev = F.col("_prev_kind")
     effective = (F.when(F.col("kind") == "join", F.coalesce(prev != "join", F.lit(True)))
                  .otherwise(F.coalesce(prev == "join", F.lit(False))))
-    return (jl.withColumn("_prev_kind", F.lag("kind").over(w))
-            .withColumn("effective", effective).drop("_prev_kind"))
+    return with_prev.withColumn("effective", effective).drop("_prev_kind")
 
 
-def presence_sessions(events: DataFrame) -> DataFrame:
-    """One row per session: opening join and closing leave (NULL while open)."""
-    eff = presence_transitions(events).filter("effective")
-    w = Window.partitionBy("room_id", "conn_id").orderBy("seq")
-    return (eff.withColumn("leave_seq", F.lead("seq").over(w))
-            .withColumn("leave_ts", F.lead("ts").over(w))
-            .filter(F.col("kind") == "join")
+def presence_sessions(events: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """One row per session: opening join and closing leave (NULL while open).
+
+    Effective events of a connection alternate join, leave, join, ...; a
+    session is an effective join plus the next effective event.
+    """
+    eff = presence_transitions(events, block_width).filter("effective")
+    paired = neighbour_values(eff, ["room_id", "conn_id"], "seq", ["seq", "ts"], "_next_",
+                              previous=False, block_width=block_width)
+    return (paired.filter(F.col("kind") == "join")
             .select("room_id", "conn_id", "player_name", F.col("seq").alias("join_seq"),
-                    F.col("ts").alias("join_ts"), "leave_seq", "leave_ts"))
+                    F.col("ts").alias("join_ts"), F.col("_next_seq").alias("leave_seq"),
+                    F.col("_next_ts").alias("leave_ts")))
 
 
 def _cnt(pred):
@@ -44,16 +48,23 @@ def _cnt(pred):
 
 
 def presence_anomalies(events: DataFrame) -> DataFrame:
-    """Per room: sessions, ignored joins, unmatched leaves, sessions never closed."""
+    """Per room: sessions, ignored joins, unmatched leaves, sessions never closed.
+
+    A connection ends with an open session exactly when its last join/leave
+    is a join; that last event is a ``max`` over (seq, kind), combined
+    map-side.
+    """
     t = presence_transitions(events)
-    w = Window.partitionBy("room_id", "conn_id").orderBy(F.col("seq").desc())
-    last_is_join = (F.row_number().over(w) == 1) & (F.col("kind") == "join")
-    t = t.withColumn("_open_end", last_is_join)
-    return (t.groupBy("room_id")
-            .agg(_cnt((F.col("kind") == "join") & F.col("effective")).alias("sessions"),
-                 _cnt((F.col("kind") == "join") & ~F.col("effective")).alias("ignored_joins"),
-                 _cnt((F.col("kind") == "leave") & ~F.col("effective")).alias("unmatched_leaves"),
-                 _cnt(F.col("_open_end")).alias("open_sessions")))
+    per_conn = (t.groupBy("room_id", "conn_id")
+                .agg(_cnt((F.col("kind") == "join") & F.col("effective")).alias("sessions"),
+                     _cnt((F.col("kind") == "join") & ~F.col("effective")).alias("ignored_joins"),
+                     _cnt((F.col("kind") == "leave") & ~F.col("effective")).alias("unmatched_leaves"),
+                     F.max(F.struct("seq", "kind")).alias("_last")))
+    return (per_conn.groupBy("room_id")
+            .agg(F.sum("sessions").cast("long").alias("sessions"),
+                 F.sum("ignored_joins").cast("long").alias("ignored_joins"),
+                 F.sum("unmatched_leaves").cast("long").alias("unmatched_leaves"),
+                 _cnt(F.col("_last.kind") == "join").alias("open_sessions")))
 
 
 def room_occupancy_timeline(events: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:

@@ -9,7 +9,7 @@ from scorelake.operators import chat, presence
 from scorelake.plans import room_jobs as J
 from scorelake.plans import room_sql as S
 from scorelake.sources.tables import FEED_LINE_SCHEMA, ROOM_EVENT_SCHEMA
-from tests.helpers import assert_same_rows, duck, rows_of_spark
+from tests.helpers import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
     ("presence_sessions", S.PRESENCE_SESSIONS),
@@ -126,3 +126,11 @@ def test_fanout_blocks_do_not_change_result(spark, data_root, block_points):
     ev = J.events(spark, data_dir)
     got = rows_of_spark(presence.message_fanout(ev, block_points=block_points))
     assert got == rows_of_spark(J.message_fanout(spark, data_dir))
+
+
+@pytest.mark.parametrize("block_width", [1, 7, 1 << 20])
+def test_presence_blocks_do_not_change_result(spark, data_root, block_width):
+    data_dir = f"{data_root}/odd"
+    ev = J.events(spark, data_dir)
+    got = rows_of_spark(presence.presence_sessions(ev, block_width=block_width))
+    assert got == rows_of_sql(duck(data_dir), S.PRESENCE_SESSIONS)

@@ -128,3 +128,20 @@ SELECT room_id, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end,
        count(*) AS message_count, count(DISTINCT conn_id) AS distinct_senders
 FROM clean GROUP BY ALL"""
+
+ROOM_FEED_DELIVERY = f"""WITH {SESSIONS_CTE},
+pts AS (
+  SELECT seq, room_id, kind, player_name, body FROM t WHERE effective
+  UNION ALL
+  SELECT seq, room_id, kind, player_name, body FROM room_events WHERE kind IN ('message', 'start')),
+env AS (
+  SELECT seq, room_id, CASE kind
+    WHEN 'join' THEN json_object('system', true, 'message', '🔥 ' || player_name || ' đã tham gia phòng ' || room_id::VARCHAR || '!')
+    WHEN 'leave' THEN json_object('system', true, 'message', '💨 ' || player_name || ' đã rời khỏi phòng.')
+    WHEN 'message' THEN json_object('system', false, 'player', player_name, 'message', body)
+    WHEN 'start' THEN json_object('system', true, 'message', '🔔 Game started! Roles have been assigned.')
+    END::VARCHAR AS payload
+  FROM pts)
+SELECT e.seq, e.room_id, s.conn_id AS receiver_conn_id, e.payload
+FROM env e JOIN s ON s.room_id = e.room_id AND s.join_seq <= e.seq
+ AND (s.leave_seq IS NULL OR e.seq < s.leave_seq)"""

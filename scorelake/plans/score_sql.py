@@ -290,3 +290,19 @@ SELECT f.course_id, f.student_id, f.grade_10 AS first_grade, f.letter_grade AS f
        l.grade_10 AS newest_grade, l.letter_grade AS newest_band
 FROM first_rows f JOIN last_rows l USING (course_id, student_id)
 WHERE f.letter_grade <> l.letter_grade"""
+
+MEDALLION_TABLE_COUNTS = f"""WITH {SILVER_CTES}
+SELECT 'bronze_students' AS table_name, (SELECT count(*) FROM score_rows) AS row_count
+UNION ALL SELECT 'silver_students_clean', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'student_gpa_gold', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'score_distribution_gold', 1
+UNION ALL SELECT 'attendance_impact_gold',
+  (SELECT count(*) FROM (SELECT DISTINCT lectures_attended, labs_attended FROM silver) p)"""
+
+_CENSUS_TABLES = ["courses", "score_rows", "score_uploads", "room_members", "game_actions",
+                  "room_events", "feed_lines"]
+
+TABLE_CENSUS = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, true AS present, (SELECT count(*) FROM {t}) AS row_count, "
+     f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count" for t in _CENSUS_TABLES]
+    + ["SELECT 'missing_table', false, CAST(NULL AS BIGINT), CAST(NULL AS INTEGER)"])

@@ -22,6 +22,7 @@ CASES = [
     ("chat_activity", S.CHAT_ACTIVITY),
     ("top_talkers", S.TOP_TALKERS),
     ("feed_classify", S.FEED_CLASSIFY),
+    ("room_feed_delivery", S.ROOM_FEED_DELIVERY),
 ]
 
 

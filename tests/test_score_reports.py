@@ -38,6 +38,8 @@ CASES = [
     ("gold_refresh", S.GOLD_ROWS, 12),
     ("risk_reason_summary", S.RISK_REASON_SUMMARY, 12),
     ("correction_band_changes", S.CORRECTION_BAND_CHANGES, 12),
+    ("medallion_etl", S.MEDALLION_TABLE_COUNTS, 12),
+    ("table_census", S.TABLE_CENSUS, 12),
 ]
 
 

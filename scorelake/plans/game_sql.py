@@ -99,3 +99,15 @@ VOTE_AGREEMENT = f"""WITH resolved AS ({DAY_VOTE_RESOLUTION.replace('WITH ', 'WI
 SELECT room_id, round_no, votes_cast, top_votes, leaders, eliminated_id,
        CAST(round(CAST(CAST(top_votes / votes_cast AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE) AS agreement
 FROM resolved WHERE votes_cast > 0"""
+
+ROOM_SNAPSHOT = f"""WITH {ROSTER},
+started AS (SELECT room_id FROM roster GROUP BY room_id HAVING count(role) > 0),
+o AS ({ROOM_OUTCOME.replace('WITH ' + ROSTER + ',', 'WITH', 1)})
+SELECT s.room_id,
+       coalesce((SELECT map_from_entries(list(struct_pack(k := r.member_id, v := r.role) ORDER BY r.member_id))
+                 FROM roster r WHERE r.room_id = s.room_id AND r.active AND r.role IS NOT NULL),
+                MAP {{}}::MAP(BIGINT, VARCHAR)) AS players,
+       coalesce((SELECT list(DISTINCT r.member_id ORDER BY r.member_id) FROM roster r
+                 WHERE r.room_id = s.room_id AND NOT r.active), []::BIGINT[]) AS dead,
+       o.winner IS NOT NULL AS game_over, o.winner
+FROM started s JOIN o USING (room_id)"""

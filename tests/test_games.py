@@ -20,6 +20,7 @@ CASES = [
     ("roster_update", S.ROSTER_UPDATE),
     ("room_outcome", S.ROOM_OUTCOME),
     ("vote_agreement", S.VOTE_AGREEMENT),
+    ("room_snapshot", S.ROOM_SNAPSHOT),
 ]
 
 

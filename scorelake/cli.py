@@ -1,6 +1,6 @@
 """Command-line runner: run one named job and store or show its result.
 
-    spark-submit --py-files scorelake.zip -m scorelake JOB DATA_DIR [--out PATH] [--format parquet]
+    spark-submit --py-files scorelake.zip scorelake/cli.py JOB DATA_DIR [--out PATH] [--format parquet]
     python -m scorelake course_cohort_summary /data/current --out /lake/reports/cohorts
 
 Without ``--out`` the first rows are printed.  Jobs that keep tables of their

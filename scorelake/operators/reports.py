@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.numeric import (exact_mean_2dp, hundredths, percent_1dp,
                                          round_half_up, safe_pearson)
-from scorelake.policy import PASS_LABEL, FAIL_LABEL
+from scorelake.operators.scoring import risk_flags
+from scorelake.policy import DEFAULT_POLICY, FAIL_LABEL, PASS_LABEL, ScorePolicy
 
 
 def _n() -> Column:
@@ -124,17 +125,13 @@ def top_attendance_groups(impact: DataFrame, k: int = 20) -> DataFrame:
             .select("rank", "lectures_attended", "labs_attended", "student_count", "avg_grade"))
 
 
-def risk_alert_list(gold: DataFrame) -> DataFrame:
+def risk_alert_list(gold: DataFrame, policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
     """At-risk students with the reason flags; exact repeats collapse."""
     return (gold.filter(F.col("at_risk"))
             .select("course_id", "student_id", "name", "grade_10",
                     "lectures_attended", "labs_attended")
             .distinct()
-            .withColumns({
-                "low_grade": F.coalesce(F.col("grade_10") < 5.0, F.lit(False)),
-                "low_lectures": F.coalesce(F.col("lectures_attended") < 3.0, F.lit(False)),
-                "low_labs": F.coalesce(F.col("labs_attended") < 2.0, F.lit(False)),
-            }))
+            .withColumns(risk_flags(policy)))
 
 
 def gpa_trend_summary(gold: DataFrame, by: tuple[str, ...] = ("course_id",)) -> DataFrame:
@@ -235,15 +232,15 @@ def preview(df: DataFrame, n: int, cols: list[str] | None = None,
     return out.limit(n)
 
 
-def risk_reason_summary(gold: DataFrame, by: tuple[str, ...] = ("course_id",)) -> DataFrame:
+def risk_reason_summary(gold: DataFrame, by: tuple[str, ...] = ("course_id",),
+                        policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per group: at-risk rows and how many carry each risk reason.
 
     A row can carry several reasons, so the reason counts may sum to more
     than ``at_risk_rows``.
     """
-    low_grade = F.coalesce(F.col("grade_10") < 5.0, F.lit(False))
-    low_lectures = F.coalesce(F.col("lectures_attended") < 3.0, F.lit(False))
-    low_labs = F.coalesce(F.col("labs_attended") < 2.0, F.lit(False))
+    flags = risk_flags(policy)
+    low_grade, low_lectures, low_labs = flags["low_grade"], flags["low_lectures"], flags["low_labs"]
     return (gold.groupBy(*by)
             .agg(_n().alias("total_rows"),
                  _count_if(F.col("at_risk")).alias("at_risk_rows"),

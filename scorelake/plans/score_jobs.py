@@ -18,6 +18,7 @@ from scorelake.operators import cleaning, early_warning, quality, reports, scori
 from scorelake.operators.joins import broadcast_if_small
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, percent_1dp
 from scorelake.plans import incremental, medallion
+from scorelake.policy import PASS_LABEL
 from scorelake.session import new_run_folder
 from scorelake.sources import uploads
 from scorelake.sources.history import observed_overwrite, write_history as read_history
@@ -233,7 +234,7 @@ def term_faculty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct("student_id").alias("student_count"),
         F.sum(hundredths(F.col("grade_10"))).alias("_cents"),
-        F.count(F.when(F.col("pass_fail") == "Pass", F.lit(1))).alias("_pass"),
+        F.count(F.when(F.col("pass_fail") == PASS_LABEL, F.lit(1))).alias("_pass"),
         F.count(F.when(F.col("at_risk"), F.lit(1))).alias("_risk"))
     return agg.select("term", "faculty", "row_count", "student_count",
                       exact_mean_2dp(F.col("_cents"), F.col("row_count")).alias("avg_grade"),

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, round_half_up
 from scorelake.operators import cleaning, scoring
+from scorelake.policy import FAIL_LABEL, PASS_LABEL
 from scorelake.streaming.io import append_to_files, upsert_log
 
 
@@ -52,8 +53,8 @@ def course_distribution(rows: DataFrame, summary_path: str, checkpoint: str,
         F.sum(hundredths(F.col("grade_10"))).alias("_cents"),
         F.min("grade_10").alias("_min"), F.max("grade_10").alias("_max"),
         F.stddev_samp("grade_10").alias("_sd"),
-        F.count(F.when(F.col("pass_fail") == "Pass", F.lit(1))).alias("pass_count"),
-        F.count(F.when(F.col("pass_fail") == "Fail", F.lit(1))).alias("fail_count"),
+        F.count(F.when(F.col("pass_fail") == PASS_LABEL, F.lit(1))).alias("pass_count"),
+        F.count(F.when(F.col("pass_fail") == FAIL_LABEL, F.lit(1))).alias("fail_count"),
         F.count(F.when(F.col("at_risk"), F.lit(1))).alias("at_risk_count"))
     out = agg.select("course_id", "total_students",
                      exact_mean_2dp(F.col("_cents"), F.col("total_students")).alias("avg_grade"),

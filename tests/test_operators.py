@@ -5,13 +5,11 @@ import math
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from scorelake.functions.numeric import exact_mean_2dp, percent_1dp, safe_pearson
 from scorelake.operators import cleaning, quality, reports, scoring
 from scorelake.plans import score_jobs as J
-from scorelake.policy import DEFAULT_POLICY
 from scorelake.sources import tables
 from scorelake.sources.tables import SCORE_ROW_SCHEMA, UPLOAD_CSV_SCHEMA
 

@@ -47,14 +47,19 @@ def shared_root(spark: SparkSession) -> str:
     executors share one machine.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
     if not root:
-        master = spark.sparkContext.master or ""
+        master = (context.master if context is not None else "") or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="scorelake-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

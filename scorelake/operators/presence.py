@@ -155,3 +155,19 @@ def fanout_volume(events: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) ->
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("_aud").cast("long").alias("deliveries"),
                  F.max("_aud").cast("long").alias("max_receivers"),
                  F.count(F.when(F.col("_aud") == 0, F.lit(1))).alias("silent_messages")))
+
+
+def session_durations(sessions: DataFrame) -> DataFrame:
+    """Per room: closed and open sessions and the length of closed ones in seconds.
+
+    Lengths use the event times of the opening join and closing leave, which
+    may run out of step with ``seq``; a negative length is kept as measured.
+    """
+    secs = (F.unix_micros("leave_ts") - F.unix_micros("join_ts")) / F.lit(1_000_000.0)
+    closed = F.col("leave_seq").isNotNull()
+    return (sessions.groupBy("room_id")
+            .agg(F.count(F.when(closed, F.lit(1))).alias("closed_sessions"),
+                 F.count(F.when(~closed, F.lit(1))).alias("open_sessions"),
+                 F.sum(F.when(closed, secs)).alias("total_seconds"),
+                 F.min(F.when(closed, secs)).alias("min_seconds"),
+                 F.max(F.when(closed, secs)).alias("max_seconds")))

@@ -89,3 +89,8 @@ def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_chatters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and approximate distinct chatting names per room."""
     return chat.distinct_chatters_approx(chat.message_clean(events(spark, data_dir)))
+
+
+def room_session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room: closed and open presence sessions and closed-session lengths in seconds."""
+    return presence.session_durations(presence.presence_sessions(events(spark, data_dir)))

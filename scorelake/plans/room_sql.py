@@ -145,3 +145,11 @@ env AS (
 SELECT e.seq, e.room_id, s.conn_id AS receiver_conn_id, e.payload
 FROM env e JOIN s ON s.room_id = e.room_id AND s.join_seq <= e.seq
  AND (s.leave_seq IS NULL OR e.seq < s.leave_seq)"""
+
+ROOM_SESSION_DURATIONS = f"""WITH {SESSIONS_CTE}
+SELECT room_id, count(*) FILTER (WHERE leave_seq IS NOT NULL) AS closed_sessions,
+       count(*) FILTER (WHERE leave_seq IS NULL) AS open_sessions,
+       sum((epoch_us(leave_ts) - epoch_us(join_ts)) / 1000000.0) AS total_seconds,
+       min((epoch_us(leave_ts) - epoch_us(join_ts)) / 1000000.0) AS min_seconds,
+       max((epoch_us(leave_ts) - epoch_us(join_ts)) / 1000000.0) AS max_seconds
+FROM s GROUP BY room_id"""

@@ -23,6 +23,7 @@ CASES = [
     ("top_talkers", S.TOP_TALKERS),
     ("feed_classify", S.FEED_CLASSIFY),
     ("room_feed_delivery", S.ROOM_FEED_DELIVERY),
+    ("room_session_durations", S.ROOM_SESSION_DURATIONS),
 ]
 
 

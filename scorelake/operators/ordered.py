@@ -30,31 +30,3 @@ def running_sum(df: DataFrame, key: list[str], order: str, value: str, out: str,
             .withColumn(out, (F.col("_inner") + F.col("_offset")).cast("long"))
             .drop("_blk", "_inner", "_offset"))
 
-
-def neighbour_values(df: DataFrame, key: list[str], order: str, cols: list[str], prefix: str,
-                     previous: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Add the previous (or next) row's ``cols`` within each key, in ``order``.
-
-    Equivalent to ``lag``/``lead`` over ``Window.partitionBy(key)``, but no
-    task ever holds a whole key: rows look at their neighbour inside a fixed
-    ``order`` block, and the first (last) row of a block takes the edge row
-    of the nearest non-empty block before (after) it, found by one window
-    over per-block edge rows.  ``order`` must be unique within a key.
-    """
-    shift = F.lag if previous else F.lead
-    edge = F.max if previous else F.min
-    blocked = df.withColumn("_nb_blk", F.floor(F.col(order) / F.lit(block_width)))
-    w_in = Window.partitionBy(*key, "_nb_blk").orderBy(order)
-    inner = blocked.select("*", shift(order).over(w_in).alias("_nb_has"),
-                           *[shift(c).over(w_in).alias(f"_nb_in_{c}") for c in cols])
-    edges = (blocked.groupBy(*key, "_nb_blk")
-             .agg(edge(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols])).alias("_nb_edge")))
-    w_blk = Window.partitionBy(*key).orderBy("_nb_blk")
-    across = edges.select(*[F.col(k).alias(f"_nb_k_{k}") for k in key], F.col("_nb_blk").alias("_nb_b"),
-                          shift("_nb_edge").over(w_blk).alias("_nb_other"))
-    cond = [inner[k].eqNullSafe(across[f"_nb_k_{k}"]) for k in key] + [inner["_nb_blk"] == across["_nb_b"]]
-    joined = inner.join(across, cond, "left")
-    out = joined.select(*df.columns, *[
-        F.when(F.col("_nb_has").isNotNull(), F.col(f"_nb_in_{c}"))
-         .otherwise(F.col("_nb_other")[c]).alias(f"{prefix}{c}") for c in cols])
-    return out

@@ -9,38 +9,42 @@ single ``lag`` per (room, connection), with no sequential scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.operators.ordered import DEFAULT_BLOCK_WIDTH, neighbour_values, running_sum
+from scorelake.operators.ordered import DEFAULT_BLOCK_WIDTH, running_sum
 
-DEFAULT_FANOUT_BLOCK = 4096
+DEFAULT_FANOUT_BLOCK = 512
 
 
-def presence_transitions(events: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Join/leave rows with a connection, marked ``effective`` or ignored."""
+def presence_transitions(events: DataFrame) -> DataFrame:
+    """Join/leave rows with a connection, marked ``effective`` or ignored.
+
+    The window is keyed by (room, connection): a crowded room spreads over
+    its connections, and one connection's join/leave history is small.
+    """
     jl = events.filter(F.col("kind").isin("join", "leave") & F.col("conn_id").isNotNull())
-    with_prev = neighbour_values(jl, ["room_id", "conn_id"], "seq", ["kind"], "_prev_",
-                                 previous=True, block_width=block_width)
+    w = Window.partitionBy("room_id", "conn_id").orderBy("seq")
     prev = F.col("_prev_kind")
     effective = (F.when(F.col("kind") == "join", F.coalesce(prev != "join", F.lit(True)))
                  .otherwise(F.coalesce(prev == "join", F.lit(False))))
-    return with_prev.withColumn("effective", effective).drop("_prev_kind")
+    return (jl.withColumn("_prev_kind", F.lag("kind").over(w))
+            .withColumn("effective", effective).drop("_prev_kind"))
 
 
-def presence_sessions(events: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def presence_sessions(events: DataFrame) -> DataFrame:
     """One row per session: opening join and closing leave (NULL while open).
 
     Effective events of a connection alternate join, leave, join, ...; a
     session is an effective join plus the next effective event.
     """
-    eff = presence_transitions(events, block_width).filter("effective")
-    paired = neighbour_values(eff, ["room_id", "conn_id"], "seq", ["seq", "ts"], "_next_",
-                              previous=False, block_width=block_width)
-    return (paired.filter(F.col("kind") == "join")
+    eff = presence_transitions(events).filter("effective")
+    w = Window.partitionBy("room_id", "conn_id").orderBy("seq")
+    return (eff.withColumn("leave_seq", F.lead("seq").over(w))
+            .withColumn("leave_ts", F.lead("ts").over(w))
+            .filter(F.col("kind") == "join")
             .select("room_id", "conn_id", "player_name", F.col("seq").alias("join_seq"),
-                    F.col("ts").alias("join_ts"), F.col("_next_seq").alias("leave_seq"),
-                    F.col("_next_ts").alias("leave_ts")))
+                    F.col("ts").alias("join_ts"), "leave_seq", "leave_ts"))
 
 
 def _cnt(pred):
@@ -92,48 +96,62 @@ def peak_occupancy(timeline: DataFrame) -> DataFrame:
                       F.col("_last.occupancy").alias("open_at_end"))
 
 
-def interval_fanout(points: DataFrame, sessions: DataFrame,
-                    block_points: int = DEFAULT_FANOUT_BLOCK) -> DataFrame:
+def interval_fanout(points: DataFrame, sessions: DataFrame, block_events: int = DEFAULT_FANOUT_BLOCK,
+                    block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Pair each point (room, seq) with every session open at it.
 
     A session covers ``join_seq <= seq < leave_seq`` (no upper end while
-    open).  Each room's ``seq`` range is cut into blocks holding about
-    ``block_points`` of its points; both sides are keyed by (room, block)
-    and a session is copied into each block it spans.  The range test then
-    only meets points of the same room and block, and the copies number at
-    most (deliveries / block_points) + one or two per session, however
-    sparse or long-lived the room.  The room statistics are one row per
-    room; joining them to a crowded room's points is the skewed-join case
-    adaptive execution splits.
+    open).  The room's points and session boundaries are numbered in ``seq``
+    order (a blocked running count, so no room sits in one task) and cut into
+    blocks of ``block_events`` consecutive events.  A session is copied into
+    each block from its join's block to its leave's block (the room's last
+    block while open), and points meet only the sessions of their own room
+    and block.  Inside a block, the only candidates that are not deliveries
+    come from sessions starting or ending in that block, so wasted range tests
+    stay below ``block_events`` per event however bursty the room, and the
+    copies of a session number at most its deliveries / block_events + 2.
     """
-    stats = (points.groupBy("room_id")
-             .agg(F.min("seq").alias("_lo"), F.max("seq").alias("_room_last"),
-                  F.count(F.lit(1)).alias("_n"))
-             .withColumn("_width", F.greatest(F.lit(1), F.ceil(
-                 (F.col("_room_last") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(block_points))))))
-
-    def block(seq_col):
-        return F.floor((F.greatest(seq_col, F.col("_lo")) - F.col("_lo")) / F.col("_width"))
-
-    spans = (sessions.join(stats, "room_id")
-             .withColumn("_hi", F.coalesce(F.col("leave_seq") - 1, F.col("_room_last")))
-             .withColumn("_hi", F.least(F.col("_hi"), F.col("_room_last")))
-             .filter(F.col("_hi") >= F.greatest(F.col("join_seq"), F.col("_lo")))
-             .withColumn("_blk", F.explode(F.sequence(block(F.col("join_seq")), block(F.col("_hi")))))
-             .select("room_id", "_blk", F.col("conn_id").alias("receiver_conn_id"),
-                     "join_seq", "_hi"))
-    keyed = (points.join(stats.select("room_id", "_lo", "_width"), "room_id")
-             .withColumn("_blk", block(F.col("seq"))).drop("_lo", "_width"))
+    extra = [c for c in points.columns if c not in ("room_id", "seq")]
+    none_long = F.lit(None).cast("long")
+    # order within one seq: session start, point, session end
+    pts = points.select("room_id", "seq", F.lit(1).alias("_tag"), none_long.alias("_conn"),
+                        none_long.alias("_join"), none_long.alias("_leave"),
+                        F.struct(*extra).alias("_p"))
+    no_payload = F.lit(None).cast(pts.schema["_p"].dataType)
+    starts = sessions.select("room_id", F.col("join_seq").alias("seq"), F.lit(0).alias("_tag"),
+                             F.col("conn_id").alias("_conn"), F.col("join_seq").alias("_join"),
+                             F.col("leave_seq").alias("_leave"), no_payload.alias("_p"))
+    ends = (sessions.filter(F.col("leave_seq").isNotNull())
+            .select("room_id", F.col("leave_seq").alias("seq"), F.lit(2).alias("_tag"),
+                    F.col("conn_id").alias("_conn"), F.col("join_seq").alias("_join"),
+                    F.col("leave_seq").alias("_leave"), no_payload.alias("_p")))
+    marks = (pts.unionByName(starts).unionByName(ends)
+             .withColumn("_key", F.col("seq") * 3 + F.col("_tag")).withColumn("_one", F.lit(1)))
+    numbered = running_sum(marks, ["room_id"], "_key", "_one", "_ord", block_width * 3)
+    blocked = numbered.withColumn("_blk", F.floor((F.col("_ord") - 1) / F.lit(block_events)))
+    last = blocked.groupBy("room_id").agg(F.max("_blk").alias("_last_blk"))
+    spans = (blocked.filter(F.col("_tag") != 1)
+             .groupBy("room_id", "_conn", "_join")
+             .agg(F.max("_leave").alias("_leave"), F.min("_blk").alias("_jb"),
+                  F.max(F.when(F.col("_tag") == 2, F.col("_blk"))).alias("_lb"))
+             .join(last, "room_id")
+             .withColumn("_blk", F.explode(F.sequence(
+                 F.col("_jb"), F.coalesce(F.col("_lb"), F.col("_last_blk")))))
+             .select("room_id", "_blk", F.col("_conn").alias("receiver_conn_id"),
+                     F.col("_join").alias("join_seq"), F.col("_leave").alias("leave_seq")))
+    keyed = blocked.filter(F.col("_tag") == 1).select("room_id", "seq", "_blk", "_p")
     cond = [keyed.room_id == spans.room_id, keyed._blk == spans._blk,
-            spans.join_seq <= keyed.seq, keyed.seq <= spans._hi]
-    return keyed.join(spans, cond).select(keyed["*"], spans.receiver_conn_id).drop("_blk")
+            spans.join_seq <= keyed.seq,
+            spans.leave_seq.isNull() | (keyed.seq < spans.leave_seq)]
+    return keyed.join(spans, cond).select(keyed.room_id, keyed.seq, *[keyed["_p"][c].alias(c) for c in extra],
+                                          spans.receiver_conn_id)
 
 
-def message_fanout(events: DataFrame, block_points: int = DEFAULT_FANOUT_BLOCK) -> DataFrame:
+def message_fanout(events: DataFrame, block_events: int = DEFAULT_FANOUT_BLOCK) -> DataFrame:
     """Every 'message' row delivered to each connection present when it was sent."""
     msgs = events.filter(F.col("kind") == "message").select(
         "seq", "room_id", F.col("conn_id").alias("sender_conn_id"))
-    return interval_fanout(msgs, presence_sessions(events), block_points).select(
+    return interval_fanout(msgs, presence_sessions(events), block_events).select(
         "seq", "room_id", "sender_conn_id", "receiver_conn_id")
 
 

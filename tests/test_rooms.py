@@ -9,7 +9,7 @@ from scorelake.operators import chat, presence
 from scorelake.plans import room_jobs as J
 from scorelake.plans import room_sql as S
 from scorelake.sources.tables import FEED_LINE_SCHEMA, ROOM_EVENT_SCHEMA
-from tests.helpers import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from tests.helpers import assert_same_rows, duck, rows_of_spark
 
 CASES = [
     ("presence_sessions", S.PRESENCE_SESSIONS),
@@ -74,7 +74,7 @@ def test_interval_edges(spark):
         (3, 1, 10, "a", "leave", None), (4, 1, 10, "a", "message", "late"),
         (5, 1, 11, "b", "leave", None), (6, 1, 11, "b", "join", None), (7, 1, 11, "b", "join", None),
         (8, 1, None, None, "start", None), (9, 1, 11, "b", "message", "x")])
-    fan = sorted((r.seq, r.receiver_conn_id) for r in presence.message_fanout(ev, block_points=2).collect())
+    fan = sorted((r.seq, r.receiver_conn_id) for r in presence.message_fanout(ev, block_events=2).collect())
     assert fan == [(2, 10), (9, 11)]
     sessions = sorted((r.conn_id, r.join_seq, r.leave_seq) for r in presence.presence_sessions(ev).collect())
     assert sessions == [(10, 1, 3), (11, 6, None)]
@@ -122,17 +122,9 @@ def test_distinct_chatters_within_5pct(spark, sf01):
         assert abs(got[room] - n) <= max(1, 0.05 * n)
 
 
-@pytest.mark.parametrize("block_points", [1, 3, 1000])
-def test_fanout_blocks_do_not_change_result(spark, data_root, block_points):
+@pytest.mark.parametrize("block_events", [1, 3, 1000])
+def test_fanout_blocks_do_not_change_result(spark, data_root, block_events):
     data_dir = f"{data_root}/odd"
     ev = J.events(spark, data_dir)
-    got = rows_of_spark(presence.message_fanout(ev, block_points=block_points))
+    got = rows_of_spark(presence.message_fanout(ev, block_events=block_events))
     assert got == rows_of_spark(J.message_fanout(spark, data_dir))
-
-
-@pytest.mark.parametrize("block_width", [1, 7, 1 << 20])
-def test_presence_blocks_do_not_change_result(spark, data_root, block_width):
-    data_dir = f"{data_root}/odd"
-    ev = J.events(spark, data_dir)
-    got = rows_of_spark(presence.presence_sessions(ev, block_width=block_width))
-    assert got == rows_of_sql(duck(data_dir), S.PRESENCE_SESSIONS)

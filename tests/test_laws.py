@@ -84,3 +84,16 @@ def test_overwrite_replaces_schema(spark):
     assert back.columns == ["x"] and back.collect()[0].x == 2.5
     assert tables.try_table_scan(spark, path + "-absent") is None
     assert tables.table_scan(spark, path).select(F.sum("x")).collect()[0][0] == 2.5
+
+
+def test_census_raises_on_unreadable_table(spark):
+    import pytest
+    from scorelake.operators import quality
+    folder = new_run_folder(spark, "corrupt")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.parquet"), "w") as f:
+        f.write("not a parquet file")  # deliberately corrupt, made up for the test
+    with pytest.raises(Exception):
+        quality.table_census(spark, [("broken", folder)]).collect()
+    ok = quality.table_census(spark, [("absent", folder + "-none")]).collect()
+    assert [(r.table_name, r.present) for r in ok] == [("absent", False)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scorelake.operators.ordered import DEFAULT_BLOCK_WIDTH, running_sum
 
 DEFAULT_FANOUT_BLOCK = 512
+_OPEN_END = 1 << 60
 
 
 def presence_transitions(events: DataFrame) -> DataFrame:
@@ -121,22 +122,20 @@ def interval_fanout(points: DataFrame, sessions: DataFrame, block_events: int =
     starts = sessions.select("room_id", F.col("join_seq").alias("seq"), F.lit(0).alias("_tag"),
                              F.col("conn_id").alias("_conn"), F.col("join_seq").alias("_join"),
                              F.col("leave_seq").alias("_leave"), no_payload.alias("_p"))
-    ends = (sessions.filter(F.col("leave_seq").isNotNull())
-            .select("room_id", F.col("leave_seq").alias("seq"), F.lit(2).alias("_tag"),
-                    F.col("conn_id").alias("_conn"), F.col("join_seq").alias("_join"),
-                    F.col("leave_seq").alias("_leave"), no_payload.alias("_p")))
+    # an open session ends at a mark placed after every real event of its room
+    ends = sessions.select("room_id", F.coalesce(F.col("leave_seq"), F.lit(_OPEN_END)).alias("seq"),
+                           F.lit(2).alias("_tag"), F.col("conn_id").alias("_conn"),
+                           F.col("join_seq").alias("_join"), F.col("leave_seq").alias("_leave"),
+                           no_payload.alias("_p"))
     marks = (pts.unionByName(starts).unionByName(ends)
              .withColumn("_key", F.col("seq") * 3 + F.col("_tag")).withColumn("_one", F.lit(1)))
     numbered = running_sum(marks, ["room_id"], "_key", "_one", "_ord", block_width * 3)
     blocked = numbered.withColumn("_blk", F.floor((F.col("_ord") - 1) / F.lit(block_events)))
-    last = blocked.groupBy("room_id").agg(F.max("_blk").alias("_last_blk"))
     spans = (blocked.filter(F.col("_tag") != 1)
              .groupBy("room_id", "_conn", "_join")
              .agg(F.max("_leave").alias("_leave"), F.min("_blk").alias("_jb"),
-                  F.max(F.when(F.col("_tag") == 2, F.col("_blk"))).alias("_lb"))
-             .join(last, "room_id")
-             .withColumn("_blk", F.explode(F.sequence(
-                 F.col("_jb"), F.coalesce(F.col("_lb"), F.col("_last_blk")))))
+                  F.max("_blk").alias("_lb"))
+             .withColumn("_blk", F.explode(F.sequence(F.col("_jb"), F.col("_lb"))))
              .select("room_id", "_blk", F.col("_conn").alias("receiver_conn_id"),
                      F.col("_join").alias("join_seq"), F.col("_leave").alias("leave_seq")))
     keyed = blocked.filter(F.col("_tag") == 1).select("room_id", "seq", "_blk", "_p")

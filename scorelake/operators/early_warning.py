@@ -22,20 +22,22 @@ FEATURES = ["quiz1_marks", "quiz2_marks", "quiz3_marks", "midterm_marks",
             "lectures_attended", "labs_attended", "previous_gpa"]
 
 
-def early_warning(labelled: DataFrame, model_dir: str, holdout_folds: int = 5,
-                  threshold: float = 0.5, seed: int = 7) -> DataFrame:
-    """Fail probability for every labelled row, with the holdout flag.
+def early_warning(labelled: DataFrame, model_dir: str, pending: DataFrame | None = None,
+                  holdout_folds: int = 5, threshold: float = 0.5, seed: int = 7) -> DataFrame:
+    """Fail probability for every labelled row and every pending row.
 
     ``labelled`` needs the feature columns, ``course_id``, ``student_id``
-    and ``pass_fail``.  The fitted pipeline is saved to ``model_dir`` and
-    the saved model scores the rows.  Output: course_id, student_id,
-    fail_probability, predicted_fail, actual_fail, holdout.
+    and ``pass_fail``; ``pending`` (rows still without a usable final mark)
+    needs the feature columns and keys.  The model trains on labelled rows
+    outside the holdout fold, is saved to ``model_dir``, and the saved model
+    scores both.  Output: course_id, student_id, fail_probability,
+    predicted_fail, actual_fail (NULL for pending rows), holdout, pending.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), "course_id", "student_id"), F.lit(holdout_folds))
-    data = (labelled.select("course_id", "student_id",
-                            *[F.col(c).cast("double").alias(c) for c in FEATURES],
+    feats = [F.col(c).cast("double").alias(c) for c in FEATURES]
+    data = (labelled.select("course_id", "student_id", *feats,
                             (F.col("pass_fail") == FAIL_LABEL).cast("double").alias("label"))
-            .withColumn("holdout", fold == 0))
+            .withColumn("holdout", fold == 0).withColumn("pending", F.lit(False)))
     imputed = [f"{c}_in" for c in FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),
@@ -44,8 +46,12 @@ def early_warning(labelled: DataFrame, model_dir: str, holdout_folds: int = 5,
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
     pipeline.fit(data.filter(~F.col("holdout"))).write().overwrite().save(model_dir)
+    if pending is not None:
+        data = data.unionByName(pending.select(
+            "course_id", "student_id", *feats, F.lit(None).cast("double").alias("label"),
+            F.lit(False).alias("holdout"), F.lit(True).alias("pending")))
     scored = PipelineModel.load(model_dir).transform(data)
     p_fail = vector_to_array("probability")[1]
     return scored.select("course_id", "student_id", p_fail.alias("fail_probability"),
                          (p_fail >= threshold).alias("predicted_fail"),
-                         (F.col("label") == 1.0).alias("actual_fail"), "holdout")
+                         (F.col("label") == 1.0).alias("actual_fail"), "holdout", "pending")

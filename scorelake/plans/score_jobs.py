@@ -18,7 +18,7 @@ from scorelake.operators import cleaning, early_warning, quality, reports, scori
 from scorelake.operators.joins import broadcast_if_small
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, percent_1dp
 from scorelake.plans import incremental, medallion
-from scorelake.policy import PASS_LABEL
+from scorelake.policy import MARK_RANGES, PASS_LABEL
 from scorelake.session import new_run_folder
 from scorelake.sources import uploads
 from scorelake.sources.history import observed_overwrite, write_history as read_history
@@ -298,9 +298,25 @@ def incremental_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fail-risk scores for every Gold row from marks known before the final."""
+    """Fail-risk scores from marks known before the final.
+
+    Gold rows train and evaluate the model; rows whose quizzes and midterm
+    are valid but whose final mark is missing or unusable are the students
+    to alert, and are scored too (``pending``).
+    """
     return early_warning.early_warning(gold_rows_with_marks(spark, data_dir),
-                                       new_run_folder(spark, "early_warning_model"))
+                                       new_run_folder(spark, "early_warning_model"),
+                                       pending_rows(spark, data_dir))
+
+
+def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score rows with valid quizzes and midterm but no usable final mark."""
+    pre_final = [(c, lo, hi) for c, lo, hi in MARK_RANGES if c != "final_marks"]
+    ok = F.col("student_id").isNotNull()
+    for c, lo, hi in pre_final:
+        ok = ok & F.coalesce(cleaning.mark_in_range(c, lo, hi), F.lit(False))
+    final_ok = F.coalesce(cleaning.mark_in_range("final_marks", 0.0, 50.0), F.lit(False))
+    return score_rows(spark, data_dir).filter(ok & ~final_ok)
 
 
 def gold_rows_with_marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,16 @@ ATTENDANCE = "attendance_impact_gold"
 LAYER_TABLES = (BRONZE, SILVER, GOLD, DISTRIBUTION, ATTENDANCE)
 
 
+def concurrently(*jobs: Callable[[], int]) -> list[int]:
+    """Run independent Spark actions from separate threads; return their results in order.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    two writes that read the same stored table do not wait for each other.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def layer_path(root: str, table: str) -> str:
     return os.path.join(root, table)
 
@@ -64,9 +76,10 @@ def silver_step(spark: SparkSession, root: str, at: dt.datetime,
     silver = (bronze.transform(cleaning.clean_scores, policy)
               .transform(scoring.silver_rows, policy)
               .transform(processed_stamp, at))
-    rows = observed_overwrite(silver, layer_path(root, SILVER))
+    rows, _ = concurrently(
+        lambda: observed_overwrite(silver, layer_path(root, SILVER)),
+        lambda: observed_overwrite(cleaning.quarantine(bronze, policy), layer_path(root, QUARANTINE)))
     record_write(spark, root, SILVER, at, rows)
-    observed_overwrite(cleaning.quarantine(bronze, policy), layer_path(root, QUARANTINE))
     return rows
 
 
@@ -75,12 +88,12 @@ def gold_step(spark: SparkSession, root: str, at: dt.datetime,
     """Label Silver rows, then derive the two aggregate tables from stored Gold."""
     silver = table_scan(spark, layer_path(root, SILVER)).drop("_processed_at")
     rows = observed_overwrite(scoring.student_gpa(silver, policy), layer_path(root, GOLD))
-    entries = [(GOLD, at, rows)]
     gold = table_scan(spark, layer_path(root, GOLD))
-    for table, df in ((DISTRIBUTION, reports.score_distribution(gold)),
-                      (ATTENDANCE, reports.attendance_impact(gold))):
-        entries.append((table, at, observed_overwrite(df, layer_path(root, table))))
-    record_writes(spark, root, entries)
+    dist_rows, att_rows = concurrently(
+        lambda: observed_overwrite(reports.score_distribution(gold), layer_path(root, DISTRIBUTION)),
+        lambda: observed_overwrite(reports.attendance_impact(gold), layer_path(root, ATTENDANCE)))
+    record_writes(spark, root, [(GOLD, at, rows), (DISTRIBUTION, at, dist_rows),
+                                (ATTENDANCE, at, att_rows)])
     return rows
 
 

@@ -61,7 +61,7 @@ def role_notices(roster: DataFrame) -> DataFrame:
     role = F.col("role")
     payload = F.to_json(F.struct(F.lit(True).alias("system"), F.lit("role_assign").alias("type"),
                                  role.alias("role"), fill(ROLE_NOTICE, role=role).alias("message")))
-    return (roster.dropDuplicates(["room_id", "member_id"]).filter(role.isNotNull())
+    return (roster.distinct().filter(role.isNotNull())
             .select("room_id", "member_id", F.col("player_name").alias("recipient"),
                     payload.alias("payload")))
 

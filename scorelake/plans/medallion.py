@@ -20,7 +20,7 @@ from scorelake.operators import cleaning, reports, scoring
 from scorelake.operators.quality import table_census
 from scorelake.policy import DEFAULT_POLICY, ScorePolicy
 from scorelake.sources.history import observed_overwrite, record_write, record_writes
-from scorelake.sources.tables import SCORE_ROW_SCHEMA, table_scan
+from scorelake.sources.tables import SCORE_ROW_SCHEMA, csv_scan, table_scan
 
 BRONZE = "bronze_students"
 SILVER = "silver_students_clean"
@@ -99,10 +99,25 @@ def gold_step(spark: SparkSession, root: str, at: dt.datetime,
 
 def medallion_etl(spark: SparkSession, score_rows_path: str, root: str,
                   run_time: dt.datetime | None = None,
-                  policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Run Bronze, Silver and Gold in order; return the census of the tables."""
+                  policy: ScorePolicy = DEFAULT_POLICY, fmt: str = "parquet") -> DataFrame:
+    """Run Bronze, Silver and Gold in order; return the census of the tables.
+
+    ``fmt`` is the input format: ``parquet`` (default) or ``csv`` (a headered
+    score file with the score-row columns); either way the fixed schema is
+    applied and nothing is inferred.
+    """
+    if fmt == "csv":
+        score_rows = csv_scan(spark, score_rows_path, SCORE_ROW_SCHEMA)
+    else:
+        score_rows = spark.read.schema(SCORE_ROW_SCHEMA).format(fmt).load(score_rows_path)
+    return medallion_etl_rows(spark, score_rows, root, run_time, policy)
+
+
+def medallion_etl_rows(spark: SparkSession, score_rows: DataFrame, root: str,
+                       run_time: dt.datetime | None = None,
+                       policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The layered job over an already-defined DataFrame of score rows."""
     at = _utc(run_time)
-    score_rows = spark.read.schema(SCORE_ROW_SCHEMA).parquet(score_rows_path)
     bronze_step(spark, score_rows, root, at)
     silver_step(spark, root, at, policy)
     gold_step(spark, root, at, policy)

@@ -97,3 +97,16 @@ def test_census_raises_on_unreadable_table(spark):
         quality.table_census(spark, [("broken", folder)]).collect()
     ok = quality.table_census(spark, [("absent", folder + "-none")]).collect()
     assert [(r.table_name, r.present) for r in ok] == [("absent", False)]
+
+
+def test_layered_job_from_csv_equals_parquet(spark, sf001):
+    src = tables.table_path(sf001, "score_rows")
+    csv_dir = os.path.join(new_run_folder(spark, "csv-in"), "scores")
+    (spark.read.parquet(src).write.option("header", True)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(csv_dir))
+    at = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    from_csv = {r.table_name: r.row_count for r in medallion.medallion_etl(
+        spark, csv_dir, new_run_folder(spark, "from-csv"), at, fmt="csv").collect()}
+    from_parquet = {r.table_name: r.row_count for r in medallion.medallion_etl(
+        spark, src, new_run_folder(spark, "from-parquet"), at).collect()}
+    assert from_csv == from_parquet

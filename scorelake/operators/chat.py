@@ -73,7 +73,7 @@ def feed_classify(feed: DataFrame) -> DataFrame:
     so "system" is truthy exactly as in the client: true, a non-empty
     string, a non-zero number, an object or an array.
     """
-    v = F.try_parse_json(F.regexp_replace(F.col("payload"), r"^\s+|\s+$", ""))
+    v = F.try_parse_json(trim_unicode(F.col("payload")))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def typ(field: str) -> Column:

@@ -98,7 +98,7 @@ FROM room_events"""
 
 FEED_CLASSIFY = r"""
 WITH p AS (
-  SELECT *, regexp_replace(payload, '^\s+|\s+$', '', 'g') AS raw FROM feed_lines),
+  SELECT *, regexp_replace(payload, '^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+$', '', 'g') AS raw FROM feed_lines),
 pv AS (SELECT *, CASE WHEN json_valid(raw) THEN raw END AS j FROM p),
 q AS (
   SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS ok FROM pv),

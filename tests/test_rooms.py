@@ -128,3 +128,10 @@ def test_fanout_blocks_do_not_change_result(spark, data_root, block_events):
     ev = J.events(spark, data_dir)
     got = rows_of_spark(presence.message_fanout(ev, block_events=block_events))
     assert got == rows_of_spark(J.message_fanout(spark, data_dir))
+
+
+def test_feed_payload_unicode_padding(spark):
+    # made-up feed line for the test, padded with a no-break space and a newline
+    feed = spark.createDataFrame([(1, 1, "me", T0, ' {"system": false, "player": "me"}\n')],
+                                 FEED_LINE_SCHEMA)
+    assert [r.label for r in chat.feed_classify(feed).collect()] == ["me"]

@@ -33,7 +33,7 @@ _TEXT_COLUMNS = {"name", "gender"}
 def normalized_line() -> Column:
     """The line without a leading BOM (line 1 only) and trailing CR."""
     line = F.col("line")
-    no_bom = F.when(F.col("line_no") == 1, F.regexp_replace(line, "^﻿", "")).otherwise(line)
+    no_bom = F.when(F.col("line_no") == 1, F.regexp_replace(line, "^\ufeff", "")).otherwise(line)
     return F.regexp_replace(no_bom, "\r$", "")
 
 

@@ -17,14 +17,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_TIE_TOLERANCE = 1e-9
+_FAST_LIMIT = 1e12
+
+
 def round_half_up(col: Column, places: int = 2) -> Column:
-    """Half-up rounding of a double on its shortest decimal form."""
-    return F.round(col, places)
+    """Half-up rounding of a double on its shortest decimal form.
+
+    Same result as Spark's ``round`` (which formats every value as decimal
+    text), but most rows take a floor-arithmetic path; only values within
+    1e-9 of a half-way point, very large values and NaN/infinity go through
+    ``round``.  Away from a half-way point both rules agree, because the
+    shortest decimal form lies within half an ulp of the double.
+    """
+    scale = F.lit(10.0 ** places)
+    y = F.abs(col) * scale
+    frac = y - F.floor(y)
+    near_tie = F.abs(frac - F.lit(0.5)) < F.lit(_TIE_TOLERANCE)
+    magnitude = F.floor(y + F.lit(0.5)) / scale
+    fast = F.when(col < 0, -magnitude).otherwise(magnitude) + F.lit(0.0)
+    slow = near_tie | (y >= F.lit(_FAST_LIMIT)) | F.isnan(col)
+    return F.when(col.isNull(), F.lit(None).cast("double")).when(slow, F.round(col, places)).otherwise(fast)
 
 
 def hundredths(col: Column) -> Column:
     """A two-decimal double as a whole number of hundredths (exact)."""
-    return F.round(col * F.lit(100.0), 0).cast("long")
+    return round_half_up(col * F.lit(100.0), 0).cast("long")
 
 
 def exact_mean_2dp(sum_hundredths: Column, n: Column) -> Column:

@@ -37,3 +37,22 @@ def test_exact_mean_half_up(spark, groups):
     want = {g: float((Decimal(s) / Decimal(100) / Decimal(n)).quantize(Decimal("0.01"), ROUND_HALF_UP))
             for g, s, n in rows}
     assert got == want
+
+
+ties = st.integers(-200000, 200000).map(lambda k: k / 1000)
+anything = st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(ties, anything, st.sampled_from(
+    [1.005, 2.675, 0.285, 1.115, 8.345, 4.35, -1.005, -0.005, 0.0, -0.0, 1e13 + 0.125])),
+    min_size=1, max_size=400), st.sampled_from([0, 1, 2]))
+def test_fast_half_up_equals_spark_round(spark, xs, places):
+    from scorelake.functions.numeric import round_half_up
+    df = spark.createDataFrame([(x,) for x in xs] + [(None,), (float("nan"),)], "x double")
+    rows = df.select(round_half_up(F.col("x"), places).alias("a"), F.round("x", places).alias("b")).collect()
+    for r in rows:
+        if r.b is None or r.b != r.b:
+            assert (r.a is None) == (r.b is None)
+        else:
+            assert r.a == r.b

@@ -195,19 +195,28 @@ def grade_quantiles_approx(gold: DataFrame, by: tuple[str, ...] = ("course_id",)
                                 for i, name in enumerate(["p25", "p50", "p75", "p90"])]))
 
 
-def describe_numeric(df: DataFrame, cols: list[str], with_nan_count: bool = True) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: list[str], with_nan_count: bool = True,
+                     pivot_rows: int = 10000) -> DataFrame:
     """Typed summary per column: count, NaN count, mean, sample stddev, min, max.
 
-    NULL and NaN are left out of the statistics.  One aggregation pass, then
-    ``stack`` turns the wide row into one row per column.
+    NULL and NaN are left out of the statistics.  The deviation is taken of
+    ``value - pivot``, where the pivot is one value of the column read from
+    a small limited scan: for columns far from zero (10-digit ids) this keeps
+    about 15 significant digits instead of losing them to cancellation.  One
+    aggregation pass, then ``stack`` turns the wide row into one row per column.
     """
+    def clean(c: str) -> Column:
+        v = F.col(c).cast("double")
+        return F.when(~F.isnan(v), v)
+
+    first = df.limit(pivot_rows).agg(*[F.first(clean(c), ignorenulls=True).alias(c) for c in cols]).first()
     aggs = []
     for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        ok = F.when(~F.isnan(v), v)
+        ok = clean(c)
+        pivot = F.lit(float(first[c]) if first is not None and first[c] is not None else 0.0)
         aggs += [F.count(ok).alias(f"_c{i}"),
-                 F.count(F.when(F.isnan(v), F.lit(1))).alias(f"_nan{i}"),
-                 F.avg(ok).alias(f"_m{i}"), F.stddev_samp(ok).alias(f"_s{i}"),
+                 F.count(F.when(F.isnan(F.col(c).cast("double")), F.lit(1))).alias(f"_nan{i}"),
+                 F.avg(ok).alias(f"_m{i}"), F.stddev_samp(ok - pivot).alias(f"_s{i}"),
                  F.min(ok).alias(f"_lo{i}"), F.max(ok).alias(f"_hi{i}")]
     wide = df.agg(*aggs)
     if with_nan_count:

@@ -226,8 +226,10 @@ def _describe(source: str, cols: list[str], with_nan: bool) -> str:
     for c in cols:
         v = f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END"
         nan = f"count(*) FILTER (WHERE isnan(CAST({c} AS DOUBLE))) AS nan_count, " if with_nan else ""
+        # deviation of values shifted by the column's smallest value, against cancellation
+        shift = f"coalesce((SELECT min({v}) FROM {source}), 0)"
         parts.append(f"SELECT '{c}' AS column_name, count({v}) AS value_count, {nan}"
-                     f"avg({v}) AS mean, stddev_samp({v}) AS stddev, min({v}) AS min_value, "
+                     f"avg({v}) AS mean, stddev_samp({v} - {shift}) AS stddev, min({v}) AS min_value, "
                      f"max({v}) AS max_value FROM {source}")
     return " UNION ALL ".join(parts)
 

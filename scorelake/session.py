@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_ROOT_CONF = "spark.scorelake.localRoot"
 
 
 def build_session(app_name: str = "scorelake", master: str | None = None,
@@ -41,12 +42,13 @@ def build_session(app_name: str = "scorelake", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach.  A
-    local-mode session without the setting gets a fresh folder under the
-    system temporary directory, which is only valid because driver and
-    executors share one machine.
+    On a cluster this must be set (at launch) to storage every executor can
+    reach.  A local-mode session without the setting gets a fresh folder
+    under the system temporary directory, remembered for the session under
+    ``LOCAL_ROOT_CONF``; that is only valid because driver and executors
+    share one machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_ROOT_CONF, None)
     try:
         context = spark.sparkContext
     except Exception:
@@ -57,7 +59,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="scorelake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(LOCAL_ROOT_CONF, root)
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

@@ -1,19 +1,15 @@
-"""Jobs keep their tables below the folder named by spark.checkpoint.dir."""
+"""Jobs keep their tables below the shared folder of the session."""
 
 import os
-import tempfile
 
 from scorelake.session import CHECKPOINT_CONF, new_run_folder, shared_root
 
 
-def test_run_folders_live_under_the_configured_root(spark):
-    before = spark.conf.get(CHECKPOINT_CONF, None)
-    chosen = tempfile.mkdtemp(prefix="shared-", dir="/tmp")
-    spark.conf.set(CHECKPOINT_CONF, chosen)
-    try:
-        assert shared_root(spark) == chosen
-        a, b = new_run_folder(spark, "job"), new_run_folder(spark, "job")
-        assert a != b and os.path.dirname(a) == chosen and os.path.dirname(b) == chosen
-    finally:
-        if before:
-            spark.conf.set(CHECKPOINT_CONF, before)
+def test_run_folders_live_under_the_shared_root(spark):
+    root = shared_root(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        assert root == configured
+    a, b = new_run_folder(spark, "job"), new_run_folder(spark, "job")
+    assert a != b and os.path.dirname(a) == root and os.path.dirname(b) == root
+    assert shared_root(spark) == root

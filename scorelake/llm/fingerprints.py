@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.minhash import alike, band_keys, linked_groups, signatures
+from scorelake.llm.minhash import band_keys, linked_groups, signatures
 from scorelake.llm.text import runs_of_texts, utf8_column, word_shingles
 from scorelake.llm.workspace import Workspace
 
@@ -124,6 +124,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     def texts_of(nodes: DataFrame) -> DataFrame:
         return own.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
 
-    groups = linked_groups(keys, texts_of, alike(similarity, _shingles), work)
+    groups = linked_groups(keys, texts_of, similarity, _shingles, work)
     named = first.join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     return copies.join(named, "content").select("doc_id", "component_id")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.minhash import alike, band_keys, linked_groups, signatures
+from scorelake.llm.minhash import band_keys, linked_groups, signatures
 from scorelake.llm.text import runs_of_texts, span_hashes, utf8_column
 from scorelake.llm.workspace import Workspace
 
@@ -91,7 +91,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_picked, "node bigint, text string")
 
     keys = lines.select("node", F.explode("keys").alias("key"))
-    groups = linked_groups(keys, texts_of, alike(similarity, _line_shingles), work)
+    groups = linked_groups(keys, texts_of, similarity, _line_shingles, work)
     placed = (distinct.join(groups, "node", "left").where("count > 1 or component is not null")
               .withColumn("component", F.coalesce("component", "node")))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"))

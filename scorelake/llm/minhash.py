@@ -9,10 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.llm.buckets import in_cells, merge_labels, to_compare, whole_cells
 from scorelake.llm.graph import connected_components
 from scorelake.llm.text import jaccard, mix64, utf8_column
 from scorelake.llm.workspace import Workspace
 
+CELL_ROWS = 2048
+ROWS_AT_ONCE = 64
 AT_ONCE = 1 << 15  # shingles hashed together, so that they stay in the processor's cache
 
 
@@ -63,37 +66,79 @@ def alike(similarity: float, shingles: Callable):
     return check
 
 
-def linked_groups(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame], check: Callable,
-                  work: Workspace) -> DataFrame:
-    """Components (node, component) of the distinct texts that share a band and pass ``check``.
+def linked_groups(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float,
+                  shingles: Callable, work: Workspace) -> DataFrame:
+    """Components (node, component) of the distinct texts that share a band and are alike.
 
     ``keys`` has one row (key, node) for each band of each text; ``texts_of`` turns
-    nodes into (node, text); ``check`` is made by :func:`alike`.  Members of a bucket
+    nodes into (node, text); for the last two see :func:`alike`.  Members of a bucket
     are first checked against its smallest one only.  That settles whole groups of
-    copies with one pair for each member.  Where a bucket still falls into several
-    components, every member outside the smallest one's is checked against the
-    members of the other components, so no link between two nodes of a bucket is lost.
+    copies with one pair for each member.  Buckets that still fall into several
+    components are then gathered, in bounded pieces, and searched for links between
+    those, so that no two components stay apart that a link within a bucket joins.
     """
     hubs = (keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
             .where("hub < last").select(F.col("key").alias("shared"), "hub"))
     keys = work.save(keys.join(hubs, F.col("shared") == F.col("key")).select("key", "hub", "node").distinct())
     texts = work.save(texts_of(keys.select("node").distinct()))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-        return work.save(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                         .mapInArrow(check, "a bigint, b bigint"))
-
-    near = verified(keys.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+    pairs = keys.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    near = work.save(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+                     .mapInArrow(alike(similarity, shingles), "a bigint, b bigint"))
     found = connected_components(near, work)
     component = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
     placed = work.save(keys.join(component("node", "own"), "node", "left").join(component("hub", "hubs"), "hub", "left")
                        .select("key", "hub", "node", F.coalesce("own", "node").alias("own"),
                                F.coalesce("hubs", "hub").alias("hubs")))
-    strays = placed.where("own <> hubs")
-    mixed = strays.select("key").distinct()
-    rest = (strays.alias("s").join(placed.join(mixed, "key", "left_semi").alias("p"), "key")
-            .where("p.node <> p.hub and s.own <> p.own and (p.own = p.hubs or s.node < p.node)")
-            .select(F.least("s.node", "p.node").alias("a"), F.greatest("s.node", "p.node").alias("b")).distinct())
-    more = verified(rest)
+    mixed = (placed.groupBy("key").agg(F.count("*").alias("size"), F.max(F.expr("own <> hubs")).alias("open"))
+             .where("open and size > 2").select("key"))  # a pair has been checked already
+    open_rows = placed.join(mixed, "key", "left_semi").select("key", "node", "own").join(texts, "node")
+    more = work.save(in_cells(open_rows, "key", "node", CELL_ROWS).select("cell", "side", "node", "own", "text")
+                     .mapInArrow(joining_links(similarity, shingles), "a bigint, b bigint"))
     return connected_components(near.unionByName(more), work) if more.take(1) else found
+
+
+def joining_links(similarity: float, shingles: Callable):
+    """An Arrow function over cells of texts that links components (``own``) wherever two texts are alike."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, offsets in whole_cells(batches, 20_000):
+            node, side = table["node"].to_numpy(), table["side"].to_numpy()
+            grams, first = shingles(*utf8_column(table["text"]))
+            found = [np.zeros((0, 2), np.int64)]
+            for a, b in zip(offsets[:-1], offsets[1:]):
+                _, own, sizes = np.unique(table["own"].to_numpy()[a:b], return_inverse=True, return_counts=True)
+                labels = np.unique(own, return_index=True)[1][own]
+                order = np.argsort(sizes[own], kind="stable")  # members of the largest component come last
+                sets = [np.unique(grams[first[a + i]:first[a + i + 1]]) for i in order]
+                for top in range(0, b - a, ROWS_AT_ONCE):
+                    if (labels[order[top:]] == labels[order[top]]).all():
+                        break
+                    for left in range(top, b - a, ROWS_AT_ONCE):
+                        i, j = (order[x:x + ROWS_AT_ONCE] for x in (top, left))
+                        apart = (labels[i][:, None] != labels[j]) & to_compare(side, i[:, None] + a, j + a)
+                        if not apart.any():
+                            continue
+                        x, y = np.nonzero(apart & (similarities(*(sets[x:x + ROWS_AT_ONCE] for x in (top, left)))
+                                                   >= similarity))
+                        labels = merge_labels(labels, i[x], j[y])
+                        found.append(np.stack((node[i[x] + a], node[j[y] + a]), axis=1))
+            pairs = np.concatenate(found)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return search
+
+
+def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Exact Jaccard similarity of each set on the left with each on the right (all without repeats)."""
+    both = [*left, *right]
+    sizes = np.array([len(s) for s in both])
+    names, at = np.unique(np.concatenate(both), return_inverse=True)
+    common = np.zeros((len(left), len(right)), np.float32)
+    holder = np.repeat(np.arange(len(both)), sizes)
+    width = max(1, min(len(names), 1 << 14))
+    for low in range(0, len(names), width):
+        part = np.flatnonzero((at >= low) & (at < low + width))
+        held = np.zeros((len(both), width), np.float32)
+        held[holder[part], at[part] - low] = 1
+        common += held[:len(left)] @ held[len(left):].T
+    union = sizes[:len(left)][:, None] + sizes[len(left):] - common
+    return np.where(union > 0, common / np.maximum(union, 1), 1)

@@ -48,7 +48,7 @@ def signatures(shingles: np.ndarray, first: np.ndarray, count: int) -> np.ndarra
 
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each band of each signature; bands get keys of their own."""
-    rows = signature.reshape(len(signature), bands, -1).astype(np.uint64)
+    rows = signature.reshape(len(signature), bands, signature.shape[1] // bands).astype(np.uint64)
     keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), rows.shape[:2])
     for k in range(rows.shape[2]):
         keys = mix64(keys ^ (rows[:, :, k] + np.uint64(0x9E3779B97F4A7C15)))

@@ -71,10 +71,16 @@ def feed_classify(feed: DataFrame) -> DataFrame:
 
     The payload is parsed once into a VARIANT; field types are read from it,
     so "system" is truthy exactly as in the client: true, a non-empty
-    string, a non-zero number, an object or an array.
+    string, a non-zero number, an object or an array.  Objects that repeat a key
+    parse only where ``spark.sql.variant.allowDuplicateKeys`` is true, as in
+    sessions made by ``build_session``.
     """
-    v = F.try_parse_json(trim_unicode(F.col("payload")))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    payload = trim_unicode(F.col("payload"))
+    v = F.try_parse_json(payload)
+    # the parser stops after the first value; text behind it breaks at least one of these
+    whole = (F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}"))).isNotNull())
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & whole, F.lit(False))
 
     def typ(field: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
@@ -126,8 +132,8 @@ def top_talkers(activity: DataFrame, k: int = 3) -> DataFrame:
     return top.select("room_id", "rank", "player_name", "messages")
 
 
-def distinct_chatters_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Messages and approximate distinct names per room (HyperLogLog++)."""
+def distinct_chatters_approx(clean: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Messages and approximate distinct names per room (sketches stay small in small rooms)."""
     return (clean.groupBy("room_id")
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct("player_name", rsd).alias("approx_chatters")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("player_name", log_buckets)).alias("approx_chatters")))

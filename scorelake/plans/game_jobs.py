@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.operators import games
+from scorelake.plans import incremental
 from scorelake.session import new_run_folder
-from scorelake.sources.history import observed_overwrite
 from scorelake.sources.tables import read_table, table_scan
 
 DEFAULT_SEED = 2026
@@ -59,9 +59,10 @@ def roster_update(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = _validated(spark, data_dir)
     updated = games.roster_update(roster(spark, data_dir), games.night_resolution(validated),
                                   games.day_vote_resolution(validated))
-    path = new_run_folder(spark, "roster_version")
-    observed_overwrite(updated, path)
-    return table_scan(spark, path)
+    table = new_run_folder(spark, "roster")
+    incremental.publish(spark, table, roster(spark, data_dir), "before the results")
+    incremental.publish(spark, table, updated, "results applied")
+    return table_scan(spark, incremental.current_version(spark, table))
 
 
 def room_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,30 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def _newest(spark: SparkSession, table_root: str) -> tuple[int, str | None]:
+    manifest = try_table_scan(spark, os.path.join(table_root, MANIFEST))
+    newest = manifest and manifest.orderBy(F.col("version").desc()).select("version", "version_path").first()
+    return (newest[0], newest[1]) if newest else (0, None)
+
+
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest committed version, or None for an empty table."""
-    manifest = try_table_scan(spark, os.path.join(table_root, MANIFEST))
-    if manifest is None:
-        return None
-    newest = manifest.orderBy(F.col("committed_at").desc()).select("version_path").first()
-    return newest[0] if newest else None
+    return _newest(spark, table_root)[1]
+
+
+def publish(spark: SparkSession, table_root: str, contents: DataFrame, label: str, parent: int | None = None) -> int:
+    """Store ``contents`` as the version after ``parent`` (by default the newest); return its row count.
+
+    Each version number can be committed once: if another writer has published a
+    version on the same parent meanwhile, this one fails and nothing is replaced.
+    """
+    parent = _newest(spark, table_root)[0] if parent is None else parent
+    target = os.path.join(table_root, f"v-{uuid.uuid4().hex}")
+    rows = observed_overwrite(contents, target)
+    entry = [(target, label, rows, dt.datetime.now(dt.timezone.utc))]
+    (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1).write.mode("error")
+     .parquet(os.path.join(table_root, MANIFEST, f"version={parent + 1}")))
+    return rows
 
 
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
@@ -50,13 +67,9 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
 
 def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, label: str) -> int:
     """Upsert ``batch`` into the table as a new version; return its row count."""
+    parent = _newest(spark, table_root)[0]
     merged = versions.merge_latest(read_latest(spark, table_root), batch)
-    target = os.path.join(table_root, f"v-{uuid.uuid4().hex}")
-    rows = observed_overwrite(merged, target)
-    entry = [(target, label, rows, dt.datetime.now(dt.timezone.utc))]
-    (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(os.path.join(table_root, MANIFEST)))
-    return rows
+    return publish(spark, table_root, merged, label, parent)
 
 
 def quartile_cutoffs(rows: DataFrame) -> list[dt.datetime]:

@@ -28,6 +28,7 @@ QUARANTINE = "silver_students_quarantine"
 GOLD = "student_gpa_gold"
 DISTRIBUTION = "score_distribution_gold"
 ATTENDANCE = "attendance_impact_gold"
+GOLD_CENSUS = "gold_census"
 LAYER_TABLES = (BRONZE, SILVER, GOLD, DISTRIBUTION, ATTENDANCE)
 
 
@@ -89,11 +90,13 @@ def gold_step(spark: SparkSession, root: str, at: dt.datetime,
     silver = table_scan(spark, layer_path(root, SILVER)).drop("_processed_at")
     rows = observed_overwrite(scoring.student_gpa(silver, policy), layer_path(root, GOLD))
     gold = table_scan(spark, layer_path(root, GOLD))
+    record_write(spark, root, GOLD, at, rows)
     dist_rows, att_rows = concurrently(
         lambda: observed_overwrite(reports.score_distribution(gold), layer_path(root, DISTRIBUTION)),
         lambda: observed_overwrite(reports.attendance_impact(gold), layer_path(root, ATTENDANCE)))
-    record_writes(spark, root, [(GOLD, at, rows), (DISTRIBUTION, at, dist_rows),
-                                (ATTENDANCE, at, att_rows)])
+    record_writes(spark, root, [(DISTRIBUTION, at, dist_rows), (ATTENDANCE, at, att_rows)])
+    census = table_census(spark, [(t, layer_path(root, t)) for t in (GOLD, DISTRIBUTION, ATTENDANCE)])
+    observed_overwrite(census, layer_path(root, GOLD_CENSUS))
     return rows
 
 

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.operators import cleaning, early_warning, quality, reports, scoring, versions
-from scorelake.operators.joins import broadcast_if_small
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, percent_1dp
 from scorelake.plans import incremental, medallion
 from scorelake.policy import MARK_RANGES, PASS_LABEL
 from scorelake.session import new_run_folder
 from scorelake.sources import uploads
-from scorelake.sources.history import observed_overwrite, write_history as read_history
+from scorelake.sources.history import observed_overwrite, record_write, write_history as read_history
 from scorelake.sources.tables import TABLE_SCHEMAS, read_table, table_path, table_scan
 
 NUMERIC_SCORE_COLUMNS = ["student_id", "age", "quiz1_marks", "quiz2_marks", "quiz3_marks",
@@ -47,11 +46,19 @@ def gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.student_gpa(silver_rows(spark, data_dir))
 
 
+def _stored(spark: SparkSession, result: DataFrame, table: str) -> DataFrame:
+    """Overwrite a layer table in a fresh root, record the write and read the table back."""
+    root = new_run_folder(spark, table)
+    rows = observed_overwrite(result, medallion.layer_path(root, table))
+    record_write(spark, root, table, dt.datetime.now(dt.timezone.utc), rows)
+    return table_scan(spark, medallion.layer_path(root, table))
+
+
 def _with_courses(gold: DataFrame, spark: SparkSession, data_dir: str,
                   cols: list[str], how: str) -> DataFrame:
-    """Attach course attributes; the course table is a bounded dimension."""
+    """Attach course attributes."""
     dim = courses(spark, data_dir).select("course_id", *cols)
-    return gold.join(broadcast_if_small(dim), "course_id", how)
+    return gold.join(dim, "course_id", how)
 
 
 # -- layered job and its steps ------------------------------------------------
@@ -99,8 +106,12 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that cleaning rejects, with the first broken rule."""
-    return cleaning.quarantine(score_rows(spark, data_dir))
+    """Bronze and Silver; return the rows stored in quarantine, with the first broken rule."""
+    root = new_run_folder(spark, "quarantine")
+    at = dt.datetime.now(dt.timezone.utc)
+    medallion.bronze_step(spark, score_rows(spark, data_dir), root, at)
+    medallion.silver_step(spark, root, at)
+    return table_scan(spark, medallion.layer_path(root, medallion.QUARANTINE))
 
 
 def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +179,8 @@ def course_grade_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row grade summary of all Gold rows."""
-    return reports.score_distribution(gold_rows(spark, data_dir))
+    """One-row grade summary of all Gold rows, stored as its Gold table."""
+    return _stored(spark, reports.score_distribution(gold_rows(spark, data_dir)), medallion.DISTRIBUTION)
 
 
 def course_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +207,8 @@ def course_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attendance_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and mean grade per (lectures, labs) attendance pair."""
-    return reports.attendance_impact(gold_rows(spark, data_dir))
+    """Row count and mean grade per (lectures, labs) attendance pair, stored as its Gold table."""
+    return _stored(spark, reports.attendance_impact(gold_rows(spark, data_dir)), medallion.ATTENDANCE)
 
 
 def course_attendance_impact(spark: SparkSession, data_dir: str) -> DataFrame:

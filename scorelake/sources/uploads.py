@@ -24,7 +24,7 @@ from scorelake.sources.tables import UPLOAD_CSV_SCHEMA
 UPLOAD_HEADER = ("student_id,name,age,gender,quiz1_marks,quiz2_marks,quiz3_marks,"
                  "midterm_marks,final_marks,previous_gpa,lectures_attended,labs_attended")
 
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FIELD = r',([ \t]*"[^"]*"[ \t]*(?=,|$)|[^,]*)'  # after a comma: quoted as a whole, or up to the next comma
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _TEXT_COLUMNS = {"name", "gender"}
@@ -34,7 +34,7 @@ def normalized_line() -> Column:
     """The line without a leading BOM (line 1 only) and trailing CR."""
     line = F.col("line")
     no_bom = F.when(F.col("line_no") == 1, F.regexp_replace(line, "^\ufeff", "")).otherwise(line)
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def classified_lines(uploads: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def classified_lines(uploads: DataFrame) -> DataFrame:
             .otherwise(F.lit("data")))
     return (uploads.withColumn("_text", text).withColumn("line_kind", kind)
             .withColumn("_fields", F.when(F.instr(F.col("_text"), '"') > 0,
-                                          F.split(F.col("_text"), _COMMA_OUTSIDE_QUOTES, -1))
+                                          F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_FIELD), 1))
                         .otherwise(F.split(F.col("_text"), ",", -1))))
 
 

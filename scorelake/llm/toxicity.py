@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm.quality import scorer
-from scorelake.llm.text import span_hashes, utf8_column
+from scorelake.llm.text import runs_of_texts, span_hashes, utf8_column
 from scorelake.llm.training import Adam, sampled_texts, sigmoid
 
 SLOTS = 1 << 15  # of the hashed word embeddings
@@ -45,6 +45,16 @@ def word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return slots, first
 
 
+def compact_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_slots``, hashed about a megabyte of text at a time and kept in two bytes a number."""
+    slots, sizes = [np.zeros((2, 0), np.uint16)], [np.zeros(1, np.int64)]
+    for a, b in runs_of_texts(offsets, 1 << 20):
+        found, first = word_slots(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        slots.append(found.astype(np.uint16))
+        sizes.append(np.diff(first))
+    return np.hstack(slots), np.cumsum(np.concatenate(sizes))
+
+
 @dataclass
 class WordNetwork:
     """Hashed word embeddings, filters of several widths, maximum over the document, one probability.
@@ -116,7 +126,7 @@ def train(texts: list[str], answers: np.ndarray, languages: list[str | None], st
     network, order = WordNetwork.fresh(seed), np.random.default_rng(seed)
     if not len(texts):
         return network
-    slots, first = word_slots(*utf8_column(pa.array(texts)))
+    slots, first = compact_slots(*utf8_column(pa.array(texts)))
     held = np.arange(len(texts)) % CALIBRATION_SHARE == 0
     fitted = np.flatnonzero(~held) if len(texts) >= CALIBRATION_SHARE else np.arange(len(texts))
 

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ import corpus_pipeline
 from scorelake.llm import (fingerprints, language, lines, minhash, mixing, packing, quality, secret_scan, simhash,
                            toxicity, vectors)
 from scorelake.llm.graph import connected_components
+from scorelake.llm.text import utf8_column
 from scorelake.llm.workspace import Workspace
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, node string"
@@ -220,3 +222,9 @@ def test_pipeline_keeps_document_columns(spark, sf001):
         docs = stage(spark, docs, sf001)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert docs.agg(F.count("*")).first()[0] > 0
+
+
+def test_word_slots_of_many_texts_equal_those_hashed_at_once():
+    data, offsets = utf8_column(pa.array(["One two", "", None, "three " * 400_000, "fin"]))
+    for at_once, in_runs in zip(toxicity.word_slots(data, offsets), toxicity.compact_slots(data, offsets)):
+        assert (at_once == in_runs).all()

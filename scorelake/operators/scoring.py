@@ -49,15 +49,16 @@ def grade_10(df: DataFrame, policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
     return df.withColumn("grade_10", round_half_up(F.col("total_score") / F.lit(policy.grade_divisor)))
 
 
-def silver_rows(clean: DataFrame, policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Score clean rows and project the Silver columns (attendance as double)."""
+def silver_rows(clean: DataFrame, policy: ScorePolicy = DEFAULT_POLICY,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score clean rows and project the Silver columns (attendance as double), then those in ``keep``."""
     return (clean
             .withColumns({"lectures_attended": F.col("lectures_attended").cast("double"),
                           "labs_attended": F.col("labs_attended").cast("double")})
             .transform(component_scores, policy)
             .transform(total_score)
             .transform(grade_10, policy)
-            .select(*SILVER_COLUMNS))
+            .select(*SILVER_COLUMNS, *keep))
 
 
 def letter_grade(df: DataFrame, policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
@@ -104,13 +105,14 @@ def gpa_trend(df: DataFrame, policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
                          .otherwise(F.lit(stable)))
 
 
-def student_gpa(silver: DataFrame, policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Label Silver rows and project the Gold student table."""
+def student_gpa(silver: DataFrame, policy: ScorePolicy = DEFAULT_POLICY,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label Silver rows and project the Gold student table, then the columns in ``keep``."""
     return (silver.transform(letter_grade, policy)
             .transform(pass_fail, policy)
             .transform(at_risk, policy)
             .transform(gpa_trend, policy)
-            .select(*GOLD_COLUMNS))
+            .select(*GOLD_COLUMNS, *keep))
 
 
 def status_filter(gold: DataFrame, at_risk_only: bool | None = None,

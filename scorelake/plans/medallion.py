@@ -9,6 +9,7 @@ tables.  Steps never overwrite a location they read.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -20,7 +21,10 @@ from scorelake.operators import cleaning, reports, scoring
 from scorelake.operators.quality import table_census
 from scorelake.policy import DEFAULT_POLICY, ScorePolicy
 from scorelake.sources.history import observed_overwrite, record_write, record_writes
-from scorelake.sources.tables import SCORE_ROW_SCHEMA, csv_scan, table_scan
+from scorelake.sources.tables import SCORE_ROW_SCHEMA, csv_scan, table_scan, temp_view
+from scorelake.sources.uploads import uploaded_score_rows
+
+log = logging.getLogger(__name__)
 
 BRONZE = "bronze_students"
 SILVER = "silver_students_clean"
@@ -31,6 +35,10 @@ ATTENDANCE = "attendance_impact_gold"
 GOLD_CENSUS = "gold_census"
 LAYER_TABLES = (BRONZE, SILVER, GOLD, DISTRIBUTION, ATTENDANCE)
 
+RAW_VIEW = "raw_students"
+UPLOAD_LINE = ("source_file", "row_no")  # where a row was uploaded
+PREVIEW_ROWS = 5
+
 
 def concurrently(*jobs: Callable[[], int]) -> list[int]:
     """Run independent Spark actions from separate threads; return their results in order.
@@ -63,40 +71,41 @@ def _utc(at: dt.datetime | None) -> dt.datetime:
     return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
 
 
-def bronze_step(spark: SparkSession, score_rows: DataFrame, root: str, at: dt.datetime) -> int:
+def bronze_step(spark: SparkSession, score_rows: DataFrame, root: str, at: dt.datetime,
+                storage: str = "parquet") -> int:
     """Store the score rows unchanged, with lineage columns."""
-    rows = observed_overwrite(lineage_stamp(score_rows, at), layer_path(root, BRONZE))
+    rows = observed_overwrite(lineage_stamp(score_rows, at), layer_path(root, BRONZE), storage)
     record_write(spark, root, BRONZE, at, rows)
     return rows
 
 
-def silver_step(spark: SparkSession, root: str, at: dt.datetime,
-                policy: ScorePolicy = DEFAULT_POLICY) -> int:
-    """Clean and score Bronze rows; store rejected rows next to Silver."""
-    bronze = table_scan(spark, layer_path(root, BRONZE)).drop("_ingested_at", "_source")
+def silver_step(spark: SparkSession, root: str, at: dt.datetime, policy: ScorePolicy = DEFAULT_POLICY,
+                keep: tuple[str, ...] = (), storage: str = "parquet") -> int:
+    """Clean and score Bronze rows; store rejected rows next to Silver.  Columns in ``keep`` stay."""
+    bronze = table_scan(spark, layer_path(root, BRONZE), storage).drop("_ingested_at", "_source")
     silver = (bronze.transform(cleaning.clean_scores, policy)
-              .transform(scoring.silver_rows, policy)
+              .transform(scoring.silver_rows, policy, keep)
               .transform(processed_stamp, at))
     rows, _ = concurrently(
-        lambda: observed_overwrite(silver, layer_path(root, SILVER)),
-        lambda: observed_overwrite(cleaning.quarantine(bronze, policy), layer_path(root, QUARANTINE)))
+        lambda: observed_overwrite(silver, layer_path(root, SILVER), storage),
+        lambda: observed_overwrite(cleaning.quarantine(bronze, policy), layer_path(root, QUARANTINE), storage))
     record_write(spark, root, SILVER, at, rows)
     return rows
 
 
-def gold_step(spark: SparkSession, root: str, at: dt.datetime,
-              policy: ScorePolicy = DEFAULT_POLICY) -> int:
+def gold_step(spark: SparkSession, root: str, at: dt.datetime, policy: ScorePolicy = DEFAULT_POLICY,
+              keep: tuple[str, ...] = (), storage: str = "parquet") -> int:
     """Label Silver rows, then derive the two aggregate tables from stored Gold."""
-    silver = table_scan(spark, layer_path(root, SILVER)).drop("_processed_at")
-    rows = observed_overwrite(scoring.student_gpa(silver, policy), layer_path(root, GOLD))
-    gold = table_scan(spark, layer_path(root, GOLD))
+    silver = table_scan(spark, layer_path(root, SILVER), storage).drop("_processed_at")
+    rows = observed_overwrite(scoring.student_gpa(silver, policy, keep), layer_path(root, GOLD), storage)
+    gold = table_scan(spark, layer_path(root, GOLD), storage)
     record_write(spark, root, GOLD, at, rows)
     dist_rows, att_rows = concurrently(
-        lambda: observed_overwrite(reports.score_distribution(gold), layer_path(root, DISTRIBUTION)),
-        lambda: observed_overwrite(reports.attendance_impact(gold), layer_path(root, ATTENDANCE)))
+        lambda: observed_overwrite(reports.score_distribution(gold), layer_path(root, DISTRIBUTION), storage),
+        lambda: observed_overwrite(reports.attendance_impact(gold), layer_path(root, ATTENDANCE), storage))
     record_writes(spark, root, [(DISTRIBUTION, at, dist_rows), (ATTENDANCE, at, att_rows)])
-    census = table_census(spark, [(t, layer_path(root, t)) for t in (GOLD, DISTRIBUTION, ATTENDANCE)])
-    observed_overwrite(census, layer_path(root, GOLD_CENSUS))
+    census = table_census(spark, [(t, layer_path(root, t)) for t in (GOLD, DISTRIBUTION, ATTENDANCE)], storage)
+    observed_overwrite(census, layer_path(root, GOLD_CENSUS), storage)
     return rows
 
 
@@ -126,3 +135,28 @@ def medallion_etl_rows(spark: SparkSession, score_rows: DataFrame, root: str,
     gold_step(spark, root, at, policy)
     census = table_census(spark, [(t, layer_path(root, t)) for t in LAYER_TABLES])
     return census.select("table_name", "row_count")
+
+
+def upload_etl(spark: SparkSession, lines: DataFrame, root: str, run_time: dt.datetime | None = None,
+               policy: ScorePolicy = DEFAULT_POLICY, storage: str = "parquet") -> DataFrame:
+    """The layered job over the raw lines of uploaded CSV files; returns the stored Gold table.
+
+    Every row keeps the file and line it came from.  ``storage`` is the format of the
+    layer tables; it must keep column types (``parquet`` or ``orc``).
+    """
+    at = _utc(run_time)
+    temp_view(uploaded_score_rows(lines), RAW_VIEW)
+    bronze_step(spark, spark.table(RAW_VIEW), root, at, storage)
+    silver_step(spark, root, at, policy, UPLOAD_LINE, storage)
+    gold_step(spark, root, at, policy, UPLOAD_LINE, storage)
+    report_tables(spark, root, storage)
+    columns = [c for c in scoring.GOLD_COLUMNS if c != "course_id"]  # uploads name no course
+    return table_scan(spark, layer_path(root, GOLD), storage).select(*UPLOAD_LINE, *columns)
+
+
+def report_tables(spark: SparkSession, root: str, storage: str = "parquet") -> None:
+    """Log the rows, columns and first few rows of every layer table."""
+    for table in table_census(spark, [(t, layer_path(root, t)) for t in LAYER_TABLES], storage).collect():
+        log.info("%s: %s rows, %s columns", table.table_name, table.row_count, table.column_count)
+        for row in reports.preview(table_scan(spark, layer_path(root, table.table_name), storage), PREVIEW_ROWS).collect():
+            log.info("  %s", row)

@@ -254,7 +254,7 @@ SELECT course_id, student_id, sum(copies)::BIGINT AS row_count, count(*) AS dist
        max(received_at) AS last_received_at
 FROM v GROUP BY course_id, student_id HAVING sum(copies) >= 2"""
 
-_LATEST_ORDER = ("received_at DESC NULLS LAST, source_file DESC NULLS LAST, row_no DESC NULLS LAST, "
+LATEST_ORDER = ("received_at DESC NULLS LAST, source_file DESC NULLS LAST, row_no DESC NULLS LAST, "
                  + ", ".join(f"{c} DESC NULLS LAST" for c in [
                      "student_id", "name", "age", "gender", "quiz1_marks", "quiz2_marks",
                      "quiz3_marks", "midterm_marks", "final_marks", "previous_gpa",
@@ -262,7 +262,7 @@ _LATEST_ORDER = ("received_at DESC NULLS LAST, source_file DESC NULLS LAST, row_
 
 LATEST_SCORE_UPSERT = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY course_id, student_id ORDER BY {_LATEST_ORDER}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY course_id, student_id ORDER BY {LATEST_ORDER}) AS rn
   FROM score_rows WHERE student_id IS NOT NULL) t WHERE rn = 1"""
 
 LATEST_GOLD_REFRESH = GOLD_ROWS.replace(
@@ -278,7 +278,7 @@ SELECT course_id, count(*) AS total_rows,
                         AND coalesce(labs_attended >= 2, true)) AS grade_only_rows
 FROM gold GROUP BY course_id"""
 
-_VERSION_ORDER = _LATEST_ORDER
+_VERSION_ORDER = LATEST_ORDER
 
 CORRECTION_BAND_CHANGES = f"""
 WITH ranked AS (

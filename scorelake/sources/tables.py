@@ -85,7 +85,15 @@ FEED_LINE_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+TERM_SCHEMA = T.StructType([
+    T.StructField("term", T.StringType()),
+    T.StructField("starts_at", T.TimestampType()),
+    T.StructField("ends_at", T.TimestampType()),
+    T.StructField("grading_deadline", T.TimestampType()),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "terms": TERM_SCHEMA,
     "score_rows": SCORE_ROW_SCHEMA,
     "courses": COURSE_SCHEMA,
     "score_uploads": UPLOAD_LINE_SCHEMA,

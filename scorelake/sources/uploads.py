@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.sources.tables import UPLOAD_CSV_SCHEMA
+from scorelake.sources.tables import SCORE_ROW_SCHEMA, UPLOAD_CSV_SCHEMA
 
 # Header line of an uploaded score file.
 UPLOAD_HEADER = ("student_id,name,age,gender,quiz1_marks,quiz2_marks,quiz3_marks,"
@@ -87,6 +87,16 @@ def csv_score_ingest(uploads: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", *_typed_columns())
 
 
+def uploaded_score_rows(uploads: DataFrame) -> DataFrame:
+    """Parsed uploads as score rows: ``source_file`` and ``row_no`` name the line.
+
+    Uploads tell neither course nor arrival time, so these columns are NULL.
+    """
+    rows = csv_score_ingest(uploads).withColumnsRenamed({"file_name": "source_file", "line_no": "row_no"})
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in SCORE_ROW_SCHEMA.fields])
+
+
 def upload_file_audit(uploads: DataFrame) -> DataFrame:
     """Per file: total, header, blank and data lines; bad widths; unparsable numbers."""
     lines = with_cells(classified_lines(uploads))

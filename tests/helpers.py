@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["courses", "score_rows", "score_uploads", "room_members",
+TABLES = ["courses", "terms", "score_rows", "score_uploads", "room_members",
           "game_actions", "room_events", "feed_lines"]
 
 

@@ -198,3 +198,19 @@ def test_replay_matches_brute_force(spark, data_root, scale):
     members = J.read_table(spark, data_dir, "room_members").toPandas()
     acts = J.read_table(spark, data_dir, "game_actions").toPandas()
     assert got == _brute_replay(members, acts)
+
+
+def test_replay_accepts_the_actions_that_validation_accepts(spark):
+    # a made-up room: a role without rules of its own kills the Werewolf
+    roster = spark.createDataFrame(
+        [(1, 1, "a", "Hunter", True, None), (1, 2, "b", "Werewolf", True, None), (1, 3, "c", "Villager", True, None)],
+        "room_id long, member_id long, player_name string, role string, active boolean, joined_at timestamp")
+    actions = spark.createDataFrame(
+        [(1, 1, 1, "NIGHT", 1, "kill", 2, None)],
+        "seq long, room_id long, round_no int, phase string, member_id long, action_type string, target_id long, "
+        "sent_at timestamp")
+    no_hunting = games.PhaseRules(by_role={("NIGHT", "Hunter"): "see"})
+    for rules, winner in ((games.DEFAULT_RULES, "Villagers"), (no_hunting, None)):
+        accepted = games.action_validation(actions, roster, rules=rules).first().accepted
+        assert accepted == (winner is not None)
+        assert games.game_round_replay(actions, roster, rules).first().winner == winner

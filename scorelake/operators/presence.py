@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from scorelake.operators.ordered import DEFAULT_BLOCK_WIDTH, running_sum
 
 DEFAULT_FANOUT_BLOCK = 512
-_OPEN_END = 1 << 60
 
 
 def presence_transitions(events: DataFrame) -> DataFrame:
@@ -102,15 +101,13 @@ def interval_fanout(points: DataFrame, sessions: DataFrame, block_events: int =
     """Pair each point (room, seq) with every session open at it.
 
     A session covers ``join_seq <= seq < leave_seq`` (no upper end while
-    open).  The room's points and session boundaries are numbered in ``seq``
-    order (a blocked running count, so no room sits in one task) and cut into
-    blocks of ``block_events`` consecutive events.  A session is copied into
-    each block from its join's block to its leave's block (the room's last
-    block while open), and points meet only the sessions of their own room
-    and block.  Inside a block, the only candidates that are not deliveries
-    come from sessions starting or ending in that block, so wasted range tests
-    stay below ``block_events`` per event however bursty the room, and the
-    copies of a session number at most its deliveries / block_events + 2.
+    open).  The room's points are numbered in ``seq`` order (a blocked running
+    count, so no room sits in one task) and cut into blocks of
+    ``block_events`` points.  A session is copied into each block that holds a
+    point between its join and its leave (the room's last point while open),
+    and points meet only the sessions of their own room and block.  So a
+    session has at most its deliveries / block_events + 2 copies, and only
+    sessions that start or end inside a block are tested in vain there.
     """
     extra = [c for c in points.columns if c not in ("room_id", "seq")]
     none_long = F.lit(None).cast("long")
@@ -122,19 +119,23 @@ def interval_fanout(points: DataFrame, sessions: DataFrame, block_events: int =
     starts = sessions.select("room_id", F.col("join_seq").alias("seq"), F.lit(0).alias("_tag"),
                              F.col("conn_id").alias("_conn"), F.col("join_seq").alias("_join"),
                              F.col("leave_seq").alias("_leave"), no_payload.alias("_p"))
-    # an open session ends at a mark placed after every real event of its room
-    ends = sessions.select("room_id", F.coalesce(F.col("leave_seq"), F.lit(_OPEN_END)).alias("seq"),
-                           F.lit(2).alias("_tag"), F.col("conn_id").alias("_conn"),
-                           F.col("join_seq").alias("_join"), F.col("leave_seq").alias("_leave"),
-                           no_payload.alias("_p"))
+    ends = sessions.where("leave_seq is not null").select(
+        "room_id", F.col("leave_seq").alias("seq"), F.lit(2).alias("_tag"), F.col("conn_id").alias("_conn"),
+        F.col("join_seq").alias("_join"), F.col("leave_seq").alias("_leave"), no_payload.alias("_p"))
     marks = (pts.unionByName(starts).unionByName(ends)
-             .withColumn("_key", F.col("seq") * 3 + F.col("_tag")).withColumn("_one", F.lit(1)))
-    numbered = running_sum(marks, ["room_id"], "_key", "_one", "_ord", block_width * 3)
-    blocked = numbered.withColumn("_blk", F.floor((F.col("_ord") - 1) / F.lit(block_events)))
+             .withColumn("_key", F.col("seq") * 3 + F.col("_tag"))
+             .withColumn("_point", (F.col("_tag") == 1).cast("int")))
+    numbered = running_sum(marks, ["room_id"], "_key", "_point", "_ord", block_width * 3)
+    # a session's first point is the next one after its start, its last the one before its end
+    nth = F.when(F.col("_tag") == 0, F.col("_ord")).otherwise(F.col("_ord") - 1)
+    blocked = numbered.withColumn("_blk", F.floor(nth / F.lit(block_events)))
+    totals = points.groupBy("room_id").agg(F.floor((F.count("*") - 1) / F.lit(block_events)).alias("_last"))
     spans = (blocked.filter(F.col("_tag") != 1)
              .groupBy("room_id", "_conn", "_join")
-             .agg(F.max("_leave").alias("_leave"), F.min("_blk").alias("_jb"),
-                  F.max("_blk").alias("_lb"))
+             .agg(F.max("_leave").alias("_leave"), F.max(F.when(F.col("_tag") == 0, F.col("_blk"))).alias("_jb"),
+                  F.max(F.when(F.col("_tag") == 2, F.col("_blk"))).alias("_lb"))
+             .join(totals, "room_id")
+             .withColumn("_lb", F.coalesce("_lb", "_last")).filter(F.col("_jb") <= F.col("_lb"))
              .withColumn("_blk", F.explode(F.sequence(F.col("_jb"), F.col("_lb"))))
              .select("room_id", "_blk", F.col("_conn").alias("receiver_conn_id"),
                      F.col("_join").alias("join_seq"), F.col("_leave").alias("leave_seq")))

@@ -10,26 +10,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm.minhash import band_keys, linked_groups, signatures
-from scorelake.llm.text import runs_of_texts, span_hashes, utf8_column
+from scorelake.llm.text import is_space, mix64, runs_of_texts, span_hashes, utf8_column
 from scorelake.llm.workspace import Workspace
 
-SHINGLE = 8  # bytes
+SHINGLE = 8  # code points
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 5  # lines of similarity 0.8 meet with a chance of 96 %, of 0.9 with 99.9 %
-LEAST_BYTES = 24  # shorter lines are common speech and stay
 BLOCK_BYTES = 1 << 20
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def byte_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of eight bytes inside each span, as numbers, and where each span's begin."""
-    counts = np.maximum(ends - starts - SHINGLE + 1, 0)
+def char_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` code points inside each span, and where each span's begin.
+
+    A span of fewer code points is one shingle, an empty span has none.
+    """
+    heads = np.flatnonzero((data & 0xC0) != 0x80)
+    bytes_of = np.diff(heads, append=len(data))
+    codes = np.zeros(len(heads) + size, np.uint64)
+    codes[:len(heads)] = data[heads]
+    for k in range(1, 4):
+        longer = np.flatnonzero(bytes_of > k)
+        codes[longer] = (codes[longer] << np.uint64(8)) | data[heads[longer] + k]
+    codes[:len(heads)] += np.uint64(1)
+    begins = np.searchsorted(heads, starts)
+    lengths = np.searchsorted(heads, ends) - begins
+    counts = np.maximum(lengths - size + 1, lengths > 0)
     first = np.concatenate(([0], np.cumsum(counts)))
-    grams = np.ndarray(max(len(data) - SHINGLE + 1, 0), "<u8", np.ascontiguousarray(data), strides=(1,))
-    return grams[np.repeat(starts - first[:-1], counts) + np.arange(first[-1])], first
+    runs, short = np.zeros(len(heads), np.uint64), np.flatnonzero((lengths > 0) & (lengths < size))
+    whole = np.zeros(len(short), np.uint64)
+    for k in range(size):
+        runs = runs * FACTOR + codes[k:k + len(heads)]
+        whole = whole * FACTOR + np.where(k < lengths[short], codes[begins[short] + k], np.uint64(0))
+    shingles = runs[np.repeat(begins - first[:-1], counts) + np.arange(first[-1])]
+    shingles[first[short]] = whole
+    return mix64(shingles), first
 
 
 def _line_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return byte_shingles(data, offsets[:-1], offsets[1:])
+    return char_shingles(data, offsets[:-1], offsets[1:], SHINGLE)
 
 
 def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -51,9 +70,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in runs_of_texts(offsets, BLOCK_BYTES):
             part, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
             text, number, starts, ends = line_bounds(part, at)
-            long = np.flatnonzero(ends - starts >= LEAST_BYTES)
-            text, number, starts, ends = text[long], number[long], starts[long], ends[long]
-            keys = band_keys(signatures(*byte_shingles(part, starts, ends), BANDS * ROWS), BANDS)
+            written = np.concatenate(([0], np.cumsum(~is_space(part))))
+            filled = np.flatnonzero(written[ends] > written[starts])
+            text, number, starts, ends = text[filled], number[filled], starts[filled], ends[filled]
+            keys = band_keys(signatures(*char_shingles(part, starts, ends, SHINGLE), BANDS * ROWS), BANDS)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(a, b - a).take(pa.array(text)), pa.array(number.astype(np.int32)),
                  pa.array(span_hashes(part, starts, ends).view(np.int64)),
@@ -75,9 +95,9 @@ def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Places (doc_id, line from 0) of lines that repeat an earlier one exactly or nearly.
 
-    Lines are linked by the Jaccard similarity of their eight-byte shingles; of each
-    connected group the first line, by doc_id and place, is not returned.  Lines under
-    ``LEAST_BYTES`` bytes and documents without a doc_id take no part.
+    Lines are linked by the Jaccard similarity of their shingles of ``SHINGLE`` code
+    points; of each connected group the first line, by doc_id and place, is not returned.
+    Blank lines and documents without a doc_id take no part.
     """
     work = Workspace(docs.sparkSession, "lines")
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")

@@ -178,6 +178,13 @@ def test_repeated_and_nearly_repeated_lines_go(spark, odd_docs):
     assert lines.drop_repeated_lines(odd_docs).count() == odd_docs.count()
 
 
+def test_short_lines_repeat_too_and_blank_lines_stay(spark):
+    texts = ["Menu\n\nfirst\n \né", "Menu\n\nsecond\n \né", "Menu"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "\nsecond\n ", 2: ""}
+
+
 def test_classifiers_on_held_out_rows(spark, odd_docs):
     r = random.Random(4)
     good, bad = words(11, 300), words(12, 300)

@@ -13,9 +13,13 @@ from scorelake.llm.minhash import band_keys, linked_groups, signatures
 from scorelake.llm.text import is_space, mix64, runs_of_texts, span_hashes, utf8_column
 from scorelake.llm.workspace import Workspace
 
-SHINGLE = 8  # code points
+SHINGLE = 3  # code points
 SIMILARITY = 0.8
-BANDS, ROWS = 8, 5  # lines of similarity 0.8 meet with a chance of 96 %, of 0.9 with 99.9 %
+# Unrelated lines of one language share many short shingles, so candidates are found by longer ones.
+# Edits that leave a similarity of 0.8 leave one of 0.69 or more there: such lines meet with a
+# chance of at least 93 %, those of 0.9 with 99.9 %.
+KEY_SHINGLE = 5
+BANDS, ROWS = 16, 5
 BLOCK_BYTES = 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,7 +77,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = np.concatenate(([0], np.cumsum(~is_space(part))))
             filled = np.flatnonzero(written[ends] > written[starts])
             text, number, starts, ends = text[filled], number[filled], starts[filled], ends[filled]
-            keys = band_keys(signatures(*char_shingles(part, starts, ends, SHINGLE), BANDS * ROWS), BANDS)
+            keys = band_keys(signatures(*char_shingles(part, starts, ends, KEY_SHINGLE), BANDS * ROWS), BANDS)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(a, b - a).take(pa.array(text)), pa.array(number.astype(np.int32)),
                  pa.array(span_hashes(part, starts, ends).view(np.int64)),

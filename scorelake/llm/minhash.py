@@ -32,18 +32,24 @@ def signatures(shingles: np.ndarray, first: np.ndarray, count: int) -> np.ndarra
     ``first`` holds where each text's shingles begin, then the end.  A text without
     shingles has the largest value throughout.
     """
-    out = np.full((len(first) - 1, count), 0xFFFFFFFF, np.uint32)
+    out = np.full((count, len(first) - 1), 0xFFFFFFFF, np.uint32)
     times, plus = permutations(count)
+    space = np.empty(AT_ONCE, "<u8")
     for at in range(0, len(shingles), AT_ONCE):
         part = shingles[at:at + AT_ONCE]
+        hashes = space[:len(part)]
+        upper = hashes.view("<u4")[1::2]
         a = int(np.searchsorted(first, at, side="right")) - 1
         b = int(np.searchsorted(first, at + len(part), side="left"))
         filled = a + np.flatnonzero(first[a:b] < first[a + 1:b + 1])
         cuts = np.maximum(first[filled] - at, 0)
+        least = np.empty((count, len(filled)), np.uint32)
         for k in range(count):
-            hashes = ((part * times[k] + plus[k]) >> np.uint64(32)).astype(np.uint32)
-            out[filled, k] = np.minimum(out[filled, k], np.minimum.reduceat(hashes, cuts))
-    return out
+            np.multiply(part, times[k], out=hashes)
+            np.add(hashes, plus[k], out=hashes)
+            np.minimum.reduceat(upper, cuts, out=least[k])
+        out[:, filled] = np.minimum(out[:, filled], least)
+    return np.ascontiguousarray(out.T)
 
 
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:

@@ -185,6 +185,14 @@ def test_short_lines_repeat_too_and_blank_lines_stay(spark):
     assert found == {0: texts[0], 1: "\nsecond\n ", 2: ""}
 
 
+def test_one_changed_character_links_lines_of_medium_length(spark):
+    texts = ["Copyright 2023 Example Press, all rights reserved\nown words", "Copyright 2024 Example Press, all rights reserved",
+             "Авторские права 2023, все права защищены", "Авторские права 2024, все права защищены"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "", 2: texts[2], 3: ""}
+
+
 def test_classifiers_on_held_out_rows(spark, odd_docs):
     r = random.Random(4)
     good, bad = words(11, 300), words(12, 300)

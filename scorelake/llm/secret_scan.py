@@ -2,7 +2,7 @@
 
 Long runs of key characters that no pattern names are tested as well.  Each run is
 taken to be in the narrowest encoding that has all its characters (hexadecimal,
-base32 or base64).  Under the hypothesis that it is ordinary writing, letters are
+base32, letters and digits of one case or both, or base64).  Under the hypothesis that it is ordinary writing, letters are
 used unevenly, character classes seldom change and consonants follow vowels; three
 tests give the chance that writing looks so even, so mixed and so free of order:
 
@@ -35,12 +35,14 @@ KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGN, LEAST_ACCESS = 8, 16
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-ENCODINGS = (("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16), ("base32", re.compile(r"[A-Z2-7]+=*"), 32),
-             ("base64", re.compile(r"[A-Za-z0-9+/_-]+=*"), 64))
+# From the narrowest alphabet to the widest.  Hyphens only part the groups of a key in one case.
+ENCODINGS = ((re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16), (re.compile(r"[a-z]+|[A-Z]+"), 26),
+             (re.compile(r"[a-z2-7]+|[A-Z2-7]+"), 32), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 36))
+MIXED_ENCODINGS = ((re.compile(r"[A-Za-z]+"), 52), (re.compile(r"[A-Za-z0-9]+"), 62))
 # What writing looks like: excess of its letter frequencies over a uniform alphabet (sum of
 # squares times alphabet size, less 1), chance that the character class changes, and that a
 # vowel's neighbour is a consonant.
-WRITING_EXCESS = {16: 1.2, 32: 1.1, 64: 3.2}
+WRITING_EXCESS = {16: 1.2, 26: 0.7, 32: 1.1, 36: 1.4, 52: 2.4, 62: 3.1, 64: 3.2}
 WRITING_CHANGES = 0.06
 WRITING_ALTERNATES = 0.62
 UNEVEN = 5  # standard deviations
@@ -63,10 +65,20 @@ def _normal_below(x: float) -> float:
     return 0.5 * math.erfc(-x / math.sqrt(2))
 
 
+def encoding(run: str) -> tuple[str, int]:
+    """The characters of ``run`` that carry its value, and the size of the alphabet they are from."""
+    body = run.rstrip("=")
+    joined = body.replace("-", "")
+    for text, encodings in ((joined, ENCODINGS), (body, MIXED_ENCODINGS)):
+        for pattern, size in encodings:
+            if pattern.fullmatch(text):
+                return text, size
+    return body, 64
+
+
 def chance_of_writing(run: str) -> float:
     """How likely ordinary writing is to look as random as ``run`` (0 to 1)."""
-    body = run.rstrip("=")
-    alphabet = next((size for _, pattern, size in ENCODINGS if pattern.fullmatch(run)), 64)
+    body, alphabet = encoding(run)
     n = len(body)
     if n < 2:
         return 1.0

@@ -151,6 +151,18 @@ def test_secrets_by_pattern_and_by_randomness(spark, odd_docs):
     assert secret_scan.secret_report(odd_docs).count() == odd_docs.count()
 
 
+def test_long_random_keys_of_every_encoding_are_no_writing():
+    r = random.Random(5)
+    low, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet in (low + digits, low.upper() + digits, low + "234567", low + low.upper() + digits):
+        for size in (64, 100, 400):
+            assert secret_scan.chance_of_writing("".join(r.choices(alphabet, k=size))) < 1e-4
+    grouped = "-".join("".join(r.choices("0123456789abcdef", k=k)) for k in (8, 4, 4, 4, 12))
+    assert secret_scan.chance_of_writing(grouped) < 1e-3
+    for text in ("internationalization-and-localization", "this-is-a-long-article-about-new-york-in-2023"):
+        assert secret_scan.chance_of_writing(text) > 0.01
+
+
 def test_fingerprints_react_to_edits(spark, odd_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     found = {r["doc_id"]: r for r in fingerprints.with_edited_neighbour(docs).collect()}

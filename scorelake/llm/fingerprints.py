@@ -119,7 +119,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     copies = docs.select("doc_id", F.sha2("text", 256).alias("content"))
     first = work.save(copies.groupBy("content").agg(F.min("doc_id").alias("node")))
     own = docs.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    keys = own.mapInArrow(_keyed, "node bigint, keys array<bigint>").select("node", F.explode("keys").alias("key"))
+    # keys are made where the texts are read, so that only these short rows are dealt out
+    keyed = work.save(docs.mapInArrow(_keyed, "node bigint, keys array<bigint>")
+                      .join(first.select("node"), "node", "left_semi"))
+    keys = keyed.select("node", F.explode("keys").alias("key"))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         return own.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")

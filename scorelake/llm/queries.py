@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorelake.llm import (fingerprints, language, lines, mixing, packing, quality, secret_scan, simhash, toxicity,
                            vectors)
@@ -24,8 +25,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MinHash fingerprints of each document and of an edited version."""
-    return fingerprints.with_edited_neighbour(_table(spark, data_dir, "documents"))
+    """MinHash fingerprints of each document and of an edited version, and its near-duplicate group."""
+    docs = _table(spark, data_dir, "documents")
+    # rows that share a doc_id share a group, so that the join repeats none of them
+    groups = fingerprints.near_duplicate_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return fingerprints.with_edited_neighbour(docs).join(groups, "doc_id", "left")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

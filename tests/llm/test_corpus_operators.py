@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from scorelake.llm import (fingerprints, language, lines, minhash, mixing, packing, quality, secret_scan, simhash,
-                           toxicity, vectors)
+from scorelake.llm import (fingerprints, language, lines, minhash, mixing, packing, quality, queries, secret_scan,
+                           simhash, toxicity, vectors)
 from scorelake.llm.graph import connected_components
 from scorelake.llm.text import utf8_column
 from scorelake.llm.workspace import Workspace
@@ -175,6 +175,15 @@ def test_fingerprints_react_to_edits(spark, odd_docs):
     assert groups[3] == groups[4] == groups[5] == 3 and groups[6] == 6
 
 
+def test_fingerprint_job_names_near_duplicate_groups(spark, odd_docs, tmp_path):
+    odd_docs.unionByName(odd_docs.limit(1).withColumn("doc_id", F.lit(None).cast("bigint"))).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    rows = queries.edited_fingerprints(spark, str(tmp_path)).collect()
+    assert len(rows) == odd_docs.count() + 1
+    groups = {r["doc_id"]: r["component_id"] for r in rows}
+    assert groups[3] == groups[4] == groups[5] == 3 and groups[6] == 6 and groups[None] is None
+
+
 def test_exact_similarities():
     r = np.random.default_rng(0)
     a, b = ([np.unique(r.integers(0, 50, n)).astype(np.uint64) for n in sizes] for sizes in ((5, 30, 0), (0, 60)))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import (fingerprints, language, lines, mixing, packing, quality, secret_scan, simhash, toxicity,
-                           vectors)
+from scorelake.llm import (fingerprints, infill, language, leaks, lines, mixing, packing, quality, secret_scan,
+                           simhash, toxicity, vectors)
 from scorelake.llm.training import fold
 
 
@@ -75,3 +75,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(docs.select("doc_id", "lang"), "doc_id"))
     return toxicity.score_toxicity(docs, labels).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, as digests of the new text and of the text restored from it."""
+    made = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of benchmark items, and which items those are."""
+    found = leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))

@@ -33,10 +33,8 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros((0, HASHES), np.uint32), *parts]).astype(np.uint16)
 
 
-def _hex(rows: np.ndarray) -> pa.Array:
-    text = np.ascontiguousarray(rows.astype(">u2")).tobytes().hex()
-    width = 4 * rows.shape[1]
-    return pa.array([text[i:i + width] for i in range(0, len(text), width)], pa.string())
+def _bytes(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows.astype(">u2")], pa.binary())
 
 
 def with_edited_neighbour(docs: DataFrame) -> DataFrame:
@@ -71,8 +69,8 @@ def with_edited_neighbour(docs: DataFrame) -> DataFrame:
              .withColumn("guest", F.col("b") < 0).drop("b")
              .repartition("block").sortWithinPartitions("block", "guest", F.desc("k"), "text"))
     return dealt.select("doc_id", "text", "block", "guest").mapInArrow(
-        _compared, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                   "edited_fingerprint string, near_edited double, near_next double")
+        _compared, "doc_id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, "
+                   "edited_fingerprint binary, near_edited double, near_next double")
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +93,8 @@ def _compared_rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
         changed = fingerprints(pa.array(edited, pa.large_string()))
         result = pa.table({
             "doc_id": part["doc_id"].slice(0, len(edited)), "n_chars": pa.array([len(t) for t in texts[:-1]], pa.int64()),
-            "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-            "fingerprint": _hex(prints[:-1]), "edited_fingerprint": _hex(changed),
+            "edited_sha256": [hashlib.sha256(t.encode()).digest() for t in edited],
+            "fingerprint": _bytes(prints[:-1]), "edited_fingerprint": _bytes(changed),
             "near_edited": (prints[:-1] == changed).mean(axis=1), "near_next": (prints[:-1] == prints[1:]).mean(axis=1)})
         yield from result.filter(pa.array(~guest)).to_batches()
 
@@ -104,7 +102,9 @@ def _compared_rows(table: pa.Table) -> Iterator[pa.RecordBatch]:
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = band_keys(fingerprints(batch["text"]), BANDS)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(list(keys), pa.list_(pa.int64()))], ["node", "keys"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["content"], pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))],
+            ["content", "keys"])
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -112,21 +112,25 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
     Signature bands are joined in Spark and every candidate pair is verified on the
     whole texts.  Exact copies are compared once.  Returns doc_id and component_id,
-    the smallest doc_id of the group, for each document with an id; null texts count as empty.
+    the smallest doc_id of the group, for each document with an id; null texts count as
+    empty.  Different texts that share a doc_id are compared each for itself and have a row each.
     """
     work = Workspace(docs.sparkSession, "minhash")
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    copies = docs.select("doc_id", F.sha2("text", 256).alias("content"))
-    first = work.save(copies.groupBy("content").agg(F.min("doc_id").alias("node")))
-    own = docs.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    docs = docs.withColumn("content", F.unhex(F.sha2("text", 256)))
+    copies = work.save(docs.select("doc_id", "content"))
+    first = work.save(copies.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+                      .withColumn("node", F.monotonically_increasing_id()))
     # keys are made where the texts are read, so that only these short rows are dealt out
-    keyed = work.save(docs.mapInArrow(_keyed, "node bigint, keys array<bigint>")
-                      .join(first.select("node"), "node", "left_semi"))
-    keys = keyed.select("node", F.explode("keys").alias("key"))
+    keyed = work.save(docs.select("content", "text").mapInArrow(_keyed, "content binary, keys array<bigint>")
+                      .join(first.select("content", "node"), "content").select("node", "keys"))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        return own.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-
-    groups = linked_groups(keys, texts_of, similarity, _shingles, work)
-    named = first.join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
-    return copies.join(named, "content").select("doc_id", "component_id")
+        # only texts that share a band with another leave their place
+        wanted = work.save(first.join(nodes, "node"))
+        return docs.join(wanted, ["doc_id", "content"]).select("node", "text").dropDuplicates(["node"])
+
+    groups = linked_groups(keyed.select("node", F.explode("keys").alias("key")), texts_of, similarity, _shingles, work)
+    placed = first.join(groups, "node", "left").select("content", "doc_id", F.coalesce("component", "node").alias("component"))
+    named = placed.groupBy("component").agg(F.min("doc_id").alias("component_id")).join(placed, "component")
+    return copies.join(named.select("content", "component_id"), "content").select("doc_id", "component_id")

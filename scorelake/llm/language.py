@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ TRAINING_STEPS = 500
 BATCH = 256
 AT_ONCE = 2048  # windows read side by side
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,7 +155,7 @@ def identify_language(docs: DataFrame, known: DataFrame, training_rows: int = TR
             chances = np.concatenate([np.zeros((0, len(reader.languages))), *(
                 reader.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 for a, b in runs_of_texts(offsets, 1 << 20))])
-            written = np.array([LETTER.search(text.as_py() or "") is not None for text in batch["text"]], bool)
+            written = np.array([any(map(str.isalpha, text.as_py() or "")) for text in batch["text"]], bool)
             best = np.where(written, chances.argmax(axis=1), len(reader.languages))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names[best], pa.string()),

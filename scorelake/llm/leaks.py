@@ -15,6 +15,7 @@ from scorelake.llm.workspace import Workspace
 
 WINDOW = 10
 SHINGLE = 3
+SHARES = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # ASCII characters that no word holds
 BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -79,12 +80,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     rarest = (shingles.join(rarity, "shingle", "left").groupBy("window", "length")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")).alias("key"))
               .where("key.count > 0").select("window", "length", "key.shingle", "key.offset"))
+    # a passage that very many documents repeat is dealt to several tasks
+    rarest = work.save(rarest).withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SHARES - 1).cast("bigint"))))
     start = F.col("at") - F.col("offset")
-    candidates = work.save(found.join(work.save(rarest), "shingle")
+    candidates = work.save(found.withColumn("share", F.pmod("row", F.lit(SHARES))).join(rarest, ["shingle", "share"])
                            .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
                            .select("row", start.alias("start"), "length", "window"))
     same = F.slice("words", F.col("start") + 1, F.col("length")) == F.col("window")
-    leaks = work.save(candidates.join(rows.select("row", "words"), "row").where(same)
+    few = rows.select("row", "words").join(candidates.select("row").distinct(), "row", "left_semi")
+    leaks = work.save(candidates.join(few, "row").where(same)
                       .select("row", "start", (F.col("start") + F.col("length")).alias("end"), "window"))
     order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

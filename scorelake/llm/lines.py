@@ -20,7 +20,7 @@ SIMILARITY = 0.8
 # chance of at least 93 %, those of 0.9 with 99.9 %.
 KEY_SHINGLE = 5
 BANDS, ROWS = 16, 5
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,6 +69,7 @@ def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen: set[int] = set()  # of this task, so that most repeats get no keys
     for batch in batches:
         data, offsets = utf8_column(batch["text"])
         for a, b in runs_of_texts(offsets, BLOCK_BYTES):
@@ -77,12 +78,19 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = np.concatenate(([0], np.cumsum(~is_space(part))))
             filled = np.flatnonzero(written[ends] > written[starts])
             text, number, starts, ends = text[filled], number[filled], starts[filled], ends[filled]
-            keys = band_keys(signatures(*char_shingles(part, starts, ends, KEY_SHINGLE), BANDS * ROWS), BANDS)
+            nodes = span_hashes(part, starts, ends).view(np.int64)
+            names, first = np.unique(nodes, return_index=True)
+            fresh = first[[name not in seen for name in names.tolist()]]
+            seen.update(nodes[fresh].tolist())
+            keys = band_keys(signatures(*char_shingles(part, starts[fresh], ends[fresh], KEY_SHINGLE), BANDS * ROWS), BANDS)
+            counts = np.zeros(len(nodes) + 1, np.int32)
+            counts[fresh + 1] = BANDS
+            order = np.argsort(fresh)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(a, b - a).take(pa.array(text)), pa.array(number.astype(np.int32)),
-                 pa.array(span_hashes(part, starts, ends).view(np.int64)),
-                 pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))],
-                ["doc_id", "line", "node", "keys"])
+                [*(batch[name].slice(a, b - a).take(pa.array(text)) for name in ("doc_id", "version")),
+                 pa.array(number.astype(np.int32)), pa.array(nodes),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(keys[order].ravel()))],
+                ["doc_id", "version", "line", "node", "keys"])
 
 
 def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,23 +104,31 @@ def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(texts, pa.string())], ["node", "text"])
 
 
+def _versions(docs: DataFrame) -> DataFrame:
+    """Documents with an id and a text; ``version`` tells apart texts that share an id."""
+    return docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("version"), "text")
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Places (doc_id, line from 0) of lines that repeat an earlier one exactly or nearly.
+    """Places (doc_id, version, line from 0) of lines that repeat an earlier one exactly or nearly.
 
     Lines are linked by the Jaccard similarity of their shingles of ``SHINGLE`` code
     points; of each connected group the first line, by doc_id and place, is not returned.
-    Blank lines and documents without a doc_id take no part.
+    Blank lines and documents without a doc_id take no part.  ``version`` is a hash of the
+    text: different texts that share a doc_id are documents of their own, equal ones are one.
     """
     work = Workspace(docs.sparkSession, "lines")
-    docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    lines = work.save(docs.mapInArrow(_lines, "doc_id bigint, line int, node bigint, keys array<bigint>"))
-    place = F.struct("doc_id", "line")
+    docs = _versions(docs)
+    lines = work.save(docs.mapInArrow(_lines, "doc_id bigint, version bigint, line int, node bigint, keys array<bigint>"))
+    place = F.struct("doc_id", "version", "line")
     distinct = work.save(lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("count")))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = (distinct.join(nodes, "node", "left_semi").groupBy("first.doc_id")
-                  .agg(F.collect_list(F.struct("first.line", "node")).alias("wanted")))
-        return docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_picked, "node bigint, text string")
+        wanted = work.save(distinct.join(nodes, "node", "left_semi").groupBy("first.doc_id", "first.version")
+                           .agg(F.collect_list(F.struct("first.line", "node")).alias("wanted")))
+        return docs.join(wanted, ["doc_id", "version"]).select("text", "wanted").mapInArrow(
+            _picked, "node bigint, text string")
 
     keys = lines.select("node", F.explode("keys").alias("key"))
     groups = linked_groups(keys, texts_of, similarity, _line_shingles, work)
@@ -120,21 +136,24 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
               .withColumn("component", F.coalesce("component", "node")))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
     named = placed.join(kept, "component").select("node", "kept")
-    return lines.join(named, "node").where(place != F.col("kept")).select("doc_id", "line")
+    repeated = work.save(lines.join(named, "node").where(place != F.col("kept")).select("doc_id", "version", "line").distinct())
+    work.discard(lines)
+    return repeated
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Remove repeated lines from the texts; rows, other columns and their order stay.
 
     Only the first occurrence of a line, or of a group of nearly equal lines, is
-    left.  A document whose lines all repeat keeps its row with an empty text.  If the
-    table has a column n_chars, it is counted anew.
+    left.  A document whose lines all repeat keeps its row with an empty text.  Rows
+    equal in doc_id and text lose the same lines.  If the table has a column n_chars, it is
+    counted anew.
     """
-    dropped = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line").alias("_lines"))
+    dropped = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
+        F.collect_list("line").alias("_lines"))
     lines = F.split("text", "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, at: ~F.coalesce(F.array_contains("_lines", at), F.lit(False))), "\n")
-    out = docs.join(dropped, F.col("doc_id") == F.col("_id"), "left").withColumn(
+    out = docs.join(dropped, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left").withColumn(
         "text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(

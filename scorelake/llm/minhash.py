@@ -6,24 +6,27 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.llm.buckets import in_cells, merge_labels, to_compare, whole_cells
 from scorelake.llm.graph import connected_components
-from scorelake.llm.text import jaccard, mix64, utf8_column
+from scorelake.llm.text import mix64, runs_of_texts, utf8_column
 from scorelake.llm.workspace import Workspace
 
 CELL_ROWS = 2048
 ROWS_AT_ONCE = 64
-AT_ONCE = 1 << 15  # shingles hashed together, so that they stay in the processor's cache
+AT_ONCE = 1 << 16  # shingles hashed together, so that they stay in the processor's cache
+PAIR_BYTES, PAIRS = 1 << 21, 4096  # texts compared together, at most
+# Among one in SAMPLED nodes, a key with this many is crowded; the rest is dealt out like any other.
+SAMPLED, CROWDED, MOST_CROWDED = 1024, 64, 10_000
 
 
 def permutations(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Multipliers (odd) and shifts of ``count`` universal hash functions on 64-bit numbers."""
+    """Multipliers (odd) and shifts of ``count`` universal hash functions on 32-bit numbers."""
     r = np.random.default_rng(seed)
-    return (r.integers(0, 1 << 63, count, np.uint64) * np.uint64(2) + np.uint64(1),
-            r.integers(0, 1 << 63, count, np.uint64))
+    return (r.integers(0, 1 << 31, count, np.uint32) * np.uint32(2) + np.uint32(1),
+            r.integers(0, 1 << 32, count, np.uint32))
 
 
 def signatures(shingles: np.ndarray, first: np.ndarray, count: int) -> np.ndarray:
@@ -34,11 +37,10 @@ def signatures(shingles: np.ndarray, first: np.ndarray, count: int) -> np.ndarra
     """
     out = np.full((count, len(first) - 1), 0xFFFFFFFF, np.uint32)
     times, plus = permutations(count)
-    space = np.empty(AT_ONCE, "<u8")
+    space = np.empty(AT_ONCE, np.uint32)
     for at in range(0, len(shingles), AT_ONCE):
-        part = shingles[at:at + AT_ONCE]
+        part = (shingles[at:at + AT_ONCE] >> np.uint64(32)).astype(np.uint32)
         hashes = space[:len(part)]
-        upper = hashes.view("<u4")[1::2]
         a = int(np.searchsorted(first, at, side="right")) - 1
         b = int(np.searchsorted(first, at + len(part), side="left"))
         filled = a + np.flatnonzero(first[a:b] < first[a + 1:b + 1])
@@ -47,7 +49,7 @@ def signatures(shingles: np.ndarray, first: np.ndarray, count: int) -> np.ndarra
         for k in range(count):
             np.multiply(part, times[k], out=hashes)
             np.add(hashes, plus[k], out=hashes)
-            np.minimum.reduceat(upper, cuts, out=least[k])
+            np.minimum.reduceat(hashes, cuts, out=least[k])
         out[:, filled] = np.minimum(out[:, filled], least)
     return np.ascontiguousarray(out.T)
 
@@ -61,17 +63,61 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def pair_similarities(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray) -> np.ndarray:
+    """Exact Jaccard similarity of the i-th shingle sets on both sides, of at most ``PAIRS`` pairs.
+
+    ``at_a`` and ``at_b`` hold where each text's shingles begin, then the end.  Two empty sets are alike.
+    """
+    bits = np.uint64(64 - PAIRS.bit_length() + 1)
+    sets = []
+    for shingles, at in ((a, at_a), (b, at_b)):
+        pair = np.repeat(np.arange(len(at) - 1, dtype=np.uint64), np.diff(at))
+        names = np.sort((pair << bits) | (shingles >> (np.uint64(64) - bits)))
+        sets.append(names[np.diff(names, prepend=~names[:1]) != 0])
+    count = lambda names: np.bincount((names >> bits).astype(np.int64), minlength=len(at_a) - 1)
+    every = np.sort(np.concatenate(sets))
+    both = count(every[1:][every[1:] == every[:-1]])
+    either = count(every) - both
+    return np.where(either > 0, both / np.maximum(either, 1), 1.0)
+
+
 def alike(similarity: float, shingles: Callable):
     """An Arrow function that keeps the pairs (a, b) whose texts text_a and text_b have shingle sets
     of at least this Jaccard similarity; ``shingles`` gives hashes and where each text's begin."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (a, at_a), (b, at_b) = (shingles(*utf8_column(batch[name])) for name in ("text_a", "text_b"))
-            near = [jaccard(a[at_a[i]:at_a[i + 1]], b[at_b[i]:at_b[i + 1]]) >= similarity for i in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            sides = [utf8_column(batch[name]) for name in ("text_a", "text_b")]
+            for first, end in runs_of_texts(sum(offsets for _, offsets in sides) + np.arange(batch.num_rows + 1)
+                                            * (PAIR_BYTES // PAIRS), PAIR_BYTES):
+                parts = [shingles(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first])
+                         for data, offsets in sides]
+                near = pair_similarities(*parts[0], *parts[1]) >= similarity
+                yield batch.slice(first, end - first).select(["a", "b"]).filter(pa.array(near))
     return check
 
 
+def shared_buckets(keys: DataFrame) -> DataFrame:
+    """The rows (key, node) whose key several nodes share, with the smallest of these as ``hub``.
+
+    Rows are dealt out by key once.  Keys that a sample shows to be very frequent go another
+    way: their hubs are found by partial minima and sent to the rows, so that no
+    task receives all nodes of such a key.
+    """
+    sampled = keys.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLED)) == 0)
+    crowded = (sampled.groupBy("key").count().where(F.col("count") >= CROWDED)
+               .orderBy(F.desc("count"), "key").limit(MOST_CROWDED).select("key").collect())
+    of_key = Window.partitionBy("key")
+    found = lambda rows: rows.where("hub < last").select("key", "hub", "node")
+    if not crowded:
+        return found(keys.select("*", F.min("node").over(of_key).alias("hub"), F.max("node").over(of_key).alias("last")))
+    named = F.broadcast(keys.sparkSession.createDataFrame(crowded, "key bigint"))
+    rare = keys.join(named, "key", "left_anti")
+    often = keys.join(named, "key")
+    hubs = F.broadcast(often.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")))
+    return found(rare.select("*", F.min("node").over(of_key).alias("hub"), F.max("node").over(of_key).alias("last"))
+                 .unionByName(often.join(hubs, "key")))
+
+
 def linked_groups(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float,
                   shingles: Callable, work: Workspace) -> DataFrame:
     """Components (node, component) of the distinct texts that share a band and are alike.
@@ -83,24 +129,26 @@ def linked_groups(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame], s
     components are then gathered, in bounded pieces, and searched for links between
     those, so that no two components stay apart that a link within a bucket joins.
     """
-    hubs = (keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-            .where("hub < last").select(F.col("key").alias("shared"), "hub"))
-    keys = work.save(keys.join(hubs, F.col("shared") == F.col("key")).select("key", "hub", "node").distinct())
-    texts = work.save(texts_of(keys.select("node").distinct()))
+    keys = work.save(shared_buckets(keys))
+    texts = work.save(texts_of(work.save(keys.select("node").distinct())))
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     pairs = keys.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     near = work.save(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
                      .mapInArrow(alike(similarity, shingles), "a bigint, b bigint"))
     found = connected_components(near, work)
     component = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
-    placed = work.save(keys.join(component("node", "own"), "node", "left").join(component("hub", "hubs"), "hub", "left")
+    placed = work.save(keys.distinct().join(component("node", "own"), "node", "left")
+                       .join(component("hub", "hubs"), "hub", "left")
                        .select("key", "hub", "node", F.coalesce("own", "node").alias("own"),
                                F.coalesce("hubs", "hub").alias("hubs")))
+    work.discard(keys)
     mixed = (placed.groupBy("key").agg(F.count("*").alias("size"), F.max(F.expr("own <> hubs")).alias("open"))
              .where("open and size > 2").select("key"))  # a pair has been checked already
     open_rows = placed.join(mixed, "key", "left_semi").select("key", "node", "own").join(texts, "node")
     more = work.save(in_cells(open_rows, "key", "node", CELL_ROWS).select("cell", "side", "node", "own", "text")
                      .mapInArrow(joining_links(similarity, shingles), "a bigint, b bigint"))
+    work.discard(texts)
+    work.discard(placed)
     return connected_components(near.unionByName(more), work) if more.take(1) else found
 
 

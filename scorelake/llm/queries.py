@@ -29,7 +29,10 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     # rows that share a doc_id share a group, so that the join repeats none of them
     groups = fingerprints.near_duplicate_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return fingerprints.with_edited_neighbour(docs).join(groups, "doc_id", "left")
+    digest = lambda name: F.lower(F.hex(name)).alias(name)
+    return fingerprints.with_edited_neighbour(docs).join(groups, "doc_id", "left").select(
+        "doc_id", "n_chars", digest("edited_sha256"), digest("fingerprint"), digest("edited_fingerprint"),
+        "near_edited", "near_next", "component_id")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

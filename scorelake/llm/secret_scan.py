@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,7 +89,8 @@ def chance_of_writing(run: str) -> float:
         return 1.0  # far too uneven to be random
     excess = n * WRITING_EXCESS[alphabet]  # a non-central chi-squared variable, nearly normal
     even = _normal_below((chi - (alphabet - 1) - excess) / math.sqrt(2 * (alphabet - 1 + 2 * excess)))
-    kinds = [1 if c.isdigit() else 2 if c.isupper() else 3 for c in body]
+    # a capital before a small letter begins a word, as in camelCase, and counts as small
+    kinds = [1 if c.isdigit() else 2 if c.isupper() and not after.islower() else 3 for c, after in zip(body, body[1:] + " ")]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     mixed = _at_least(changes, n - 1, WRITING_CHANGES)
     vowels = [c in "aeiouyAEIOUY" for c in body]
@@ -121,11 +124,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["text"]:
             text = text.as_py() or ""
             known = base_spans(text)
+            starts, reached = [a for a, _, _ in known], [0, *accumulate((b for _, _, b in known), max)]
             base.append([{"start": a, "kind": k, "end": b} for a, k, b in known])
             runs.append([{"start": m.start(), "end": m.end(), "size_class": sum(len(m[0]) >= x for x in LENGTH_CLASSES),
                           "power": min(3000, int(-SCALE * math.log10(max(chance_of_writing(m[0]), 1e-300))))}
                          for m in CANDIDATE.finditer(text)
-                         if not any(a < m.end() and m.start() < b for a, _, b in known)])
+                         if reached[bisect_left(starts, m.end())] <= m.start()])
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(base, _BASE), pa.array(runs, _RUNS)], ["doc_id", "base", "runs"])
 

@@ -16,7 +16,7 @@ import corpus_pipeline
 from scorelake.llm import (fingerprints, language, lines, minhash, mixing, packing, quality, queries, secret_scan,
                            simhash, toxicity, vectors)
 from scorelake.llm.graph import connected_components
-from scorelake.llm.text import utf8_column
+from scorelake.llm.text import jaccard, utf8_column
 from scorelake.llm.workspace import Workspace
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, node string"
@@ -169,7 +169,7 @@ def test_fingerprints_react_to_edits(spark, odd_docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for i, text in texts.items():
         after, k = texts[i - 1 if i else max(texts)], len(text) // 3
-        assert found[i]["edited_sha256"] == hashlib.sha256((text[:len(text) - k] + after[:k]).encode()).hexdigest()
+        assert found[i]["edited_sha256"] == hashlib.sha256((text[:len(text) - k] + after[:k]).encode()).digest()
     assert found[3]["fingerprint"] == found[4]["fingerprint"] and found[4]["near_next"] == 1
     groups = {r["doc_id"]: r["component_id"] for r in fingerprints.near_duplicate_groups(odd_docs).collect()}
     assert groups[3] == groups[4] == groups[5] == 3 and groups[6] == 6
@@ -187,7 +187,7 @@ def test_fingerprint_job_names_near_duplicate_groups(spark, odd_docs, tmp_path):
 def test_exact_similarities():
     r = np.random.default_rng(0)
     a, b = ([np.unique(r.integers(0, 50, n)).astype(np.uint64) for n in sizes] for sizes in ((5, 30, 0), (0, 60)))
-    assert np.allclose(minhash.similarities(a, b), [[minhash.jaccard(x, y) for y in b] for x in a])
+    assert np.allclose(minhash.similarities(a, b), [[jaccard(x, y) for y in b] for x in a])
 
 
 def test_repeated_and_nearly_repeated_lines_go(spark, odd_docs):

@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+FILTER_BITS = 1 << 25
+
+
+def likely_among(ids: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test whether a value occurs in ``column`` of ``ids``, to leave most other rows where they are.
+
+    It is never wrong about values that do.  Of the others some pass, and more the
+    more ids there are, since the filter (a bit for each hash) keeps its size.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    found = (ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("bits")).toPandas())
+    words = np.zeros(FILTER_BITS // 32, np.uint32)
+    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+
+    @F.arrow_udf("boolean")
+    def test(bits: pa.Array) -> pa.Array:
+        at = bits.to_numpy(zero_copy_only=False)
+        return pa.array(words[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1)
+
+    return lambda value: test(F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)))
+
+
 def in_cells(members: DataFrame, bucket: str, item: str, limit: int) -> DataFrame:
     """Deal the rows of each bucket to cells of about ``2 * limit`` rows at most.
 

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.minhash import band_keys, linked_groups, signatures
+from scorelake.llm.buckets import likely_among
+from scorelake.llm.minhash import band_keys, linked_groups, shared_buckets, signatures
 from scorelake.llm.text import runs_of_texts, utf8_column, word_shingles
 from scorelake.llm.workspace import Workspace
 
@@ -128,9 +129,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     def texts_of(nodes: DataFrame) -> DataFrame:
         # only texts that share a band with another leave their place
         wanted = work.save(first.join(nodes, "node"))
-        return docs.join(wanted, ["doc_id", "content"]).select("node", "text").dropDuplicates(["node"])
+        near = docs.where(likely_among(wanted, "content")(F.col("content")))
+        return near.join(wanted, ["doc_id", "content"]).select("node", "text").dropDuplicates(["node"])
 
-    groups = linked_groups(keyed.select("node", F.explode("keys").alias("key")), texts_of, similarity, _shingles, work)
+    shared = work.save(shared_buckets(keyed.select("node", F.explode("keys").alias("key"))))
+    work.discard(keyed)
+    groups = linked_groups(shared, texts_of, similarity, _shingles, work)
     placed = first.join(groups, "node", "left").select("content", "doc_id", F.coalesce("component", "node").alias("component"))
     named = placed.groupBy("component").agg(F.min("doc_id").alias("component_id")).join(placed, "component")
-    return copies.join(named.select("content", "component_id"), "content").select("doc_id", "component_id")
+    return work.save(copies.join(named.select("content", "component_id"), "content").select("doc_id", "component_id"))

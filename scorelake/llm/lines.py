@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.minhash import band_keys, linked_groups, signatures
+from scorelake.llm.minhash import band_keys, linked_groups, shared_buckets, signatures
 from scorelake.llm.text import is_space, mix64, runs_of_texts, span_hashes, utf8_column
 from scorelake.llm.workspace import Workspace
 
@@ -120,7 +120,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     work = Workspace(docs.sparkSession, "lines")
     docs = _versions(docs)
-    lines = work.save(docs.mapInArrow(_lines, "doc_id bigint, version bigint, line int, node bigint, keys array<bigint>"))
+    keyed = work.save(docs.mapInArrow(_lines, "doc_id bigint, version bigint, line int, node bigint, keys array<bigint>"))
+    shared = work.save(shared_buckets(keyed.select("node", F.explode("keys").alias("key"))))
+    lines = work.save(keyed.drop("keys"))
+    work.discard(keyed)
     place = F.struct("doc_id", "version", "line")
     distinct = work.save(lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("count")))
 
@@ -130,8 +133,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return docs.join(wanted, ["doc_id", "version"]).select("text", "wanted").mapInArrow(
             _picked, "node bigint, text string")
 
-    keys = lines.select("node", F.explode("keys").alias("key"))
-    groups = linked_groups(keys, texts_of, similarity, _line_shingles, work)
+    groups = linked_groups(shared, texts_of, similarity, _line_shingles, work)
     placed = (distinct.join(groups, "node", "left").where("count > 1 or component is not null")
               .withColumn("component", F.coalesce("component", "node")))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"))

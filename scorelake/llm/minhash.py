@@ -118,30 +118,29 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
                  .unionByName(often.join(hubs, "key")))
 
 
-def linked_groups(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float,
+def linked_groups(shared: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float,
                   shingles: Callable, work: Workspace) -> DataFrame:
     """Components (node, component) of the distinct texts that share a band and are alike.
 
-    ``keys`` has one row (key, node) for each band of each text; ``texts_of`` turns
-    nodes into (node, text); for the last two see :func:`alike`.  Members of a bucket
+    ``shared`` is a stored table of :func:`shared_buckets`, deleted once read; ``texts_of``
+    turns nodes into (node, text); for ``similarity`` and ``shingles`` see :func:`alike`.  Members of a bucket
     are first checked against its smallest one only.  That settles whole groups of
     copies with one pair for each member.  Buckets that still fall into several
     components are then gathered, in bounded pieces, and searched for links between
     those, so that no two components stay apart that a link within a bucket joins.
     """
-    keys = work.save(shared_buckets(keys))
-    texts = work.save(texts_of(work.save(keys.select("node").distinct())))
+    texts = work.save(texts_of(work.save(shared.select("node").distinct())))
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-    pairs = keys.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = shared.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     near = work.save(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
                      .mapInArrow(alike(similarity, shingles), "a bigint, b bigint"))
     found = connected_components(near, work)
     component = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
-    placed = work.save(keys.distinct().join(component("node", "own"), "node", "left")
+    placed = work.save(shared.distinct().join(component("node", "own"), "node", "left")
                        .join(component("hub", "hubs"), "hub", "left")
                        .select("key", "hub", "node", F.coalesce("own", "node").alias("own"),
                                F.coalesce("hubs", "hub").alias("hubs")))
-    work.discard(keys)
+    work.discard(shared)
     mixed = (placed.groupBy("key").agg(F.count("*").alias("size"), F.max(F.expr("own <> hubs")).alias("open"))
              .where("open and size > 2").select("key"))  # a pair has been checked already
     open_rows = placed.join(mixed, "key", "left_semi").select("key", "node", "own").join(texts, "node")
@@ -149,7 +148,9 @@ def linked_groups(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame], s
                      .mapInArrow(joining_links(similarity, shingles), "a bigint, b bigint"))
     work.discard(texts)
     work.discard(placed)
-    return connected_components(near.unionByName(more), work) if more.take(1) else found
+    if not more.take(1):
+        return found
+    return connected_components(found.toDF("a", "b").unionByName(more), work)
 
 
 def joining_links(similarity: float, shingles: Callable):

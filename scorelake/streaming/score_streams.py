@@ -7,16 +7,23 @@ queries that maintain its outputs; it returns the started queries.
 from __future__ import annotations
 
 import os
+import sys
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, round_half_up
 from scorelake.operators import cleaning, scoring
-from scorelake.policy import FAIL_LABEL, PASS_LABEL
+from scorelake.policy import DEFAULT_POLICY, FAIL_LABEL, PASS_LABEL, ScorePolicy
 from scorelake.streaming.io import append_to_files, upsert_log
 
+# The state function below runs on executors; ship it by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def bronze_ingest(rows: DataFrame, bronze_path: str, checkpoint: str,
                   available_now: bool = True) -> list[StreamingQuery]:
@@ -62,4 +69,39 @@ def course_distribution(rows: DataFrame, summary_path: str, checkpoint: str,
                      round_half_up(F.col("_max")).alias("max_grade"),
                      round_half_up(F.col("_sd")).alias("stddev_grade"),
                      "pass_count", "fail_count", "at_risk_count")
-    return [upsert_log(out, summary_path, checkpoint, available_now=available_now)]
+    return [upsert_log(out, summary_path, checkpoint, ["course_id"], available_now=available_now)]
+
+
+NOTIFICATION = ("course_id long, student_id long, notified_for timestamp, "
+                "low_grade boolean, low_lectures boolean, low_labs boolean")
+
+
+def _first_risk(key, frames, state: GroupState):
+    """The earliest row of a student's first micro-batch at risk; nothing ever after."""
+    earliest = None
+    for frame in frames:
+        row = frame.loc[[frame["notified_for"].idxmin()]]
+        if earliest is None or row["notified_for"].iloc[0] < earliest["notified_for"].iloc[0]:
+            earliest = row
+    if state.exists or earliest is None:
+        return
+    state.update((True,))
+    yield pd.DataFrame(earliest)
+
+
+def risk_notifications(rows: DataFrame, out_path: str, checkpoint: str, policy: ScorePolicy = DEFAULT_POLICY,
+                       available_now: bool = True) -> list[StreamingQuery]:
+    """Append one notification per course and student, at the first row that puts them at risk.
+
+    Rows have to arrive in order of ``received_at``.  The state of a student in a course is
+    one mark that they have been notified, so later rows and corrections raise nothing
+    more and withdraw nothing.  Only rows at risk are dealt out; the file sink's commit log and
+    the checkpoint keep notifications from being lost or repeated by a restart.
+    """
+    scored = scoring.silver_rows(cleaning.clean_scores(rows), policy, keep=("received_at",))
+    flags = scoring.risk_flags(policy)
+    alerts = (scored.withColumns(flags).where("low_grade or low_lectures or low_labs")
+              .select("course_id", "student_id", F.col("received_at").alias("notified_for"), *flags))
+    first = alerts.groupBy("course_id", "student_id").applyInPandasWithState(
+        _first_risk, NOTIFICATION, "notified boolean", "append", GroupStateTimeout.NoTimeout)
+    return [append_to_files(first, out_path, checkpoint, available_now=available_now)]

@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from scorelake.operators import chat, cleaning, games, presence, reports, scoring
+from scorelake.policy import DEFAULT_POLICY
 from scorelake.sources.tables import TABLE_SCHEMAS, read_table
 from scorelake.streaming import room_streams, score_streams
-from scorelake.streaming.io import file_stream, read_upsert_log, run_all
+from scorelake.plans import room_jobs, stream_jobs
+from scorelake.streaming import io
+from scorelake.streaming.io import file_stream, read_upsert_log, replay_in_order, run_all, upsert_log
 from pyspark.sql import functions as F
 from tests.helpers import rows_of_spark
 
@@ -103,7 +106,7 @@ def test_activity_windows_stream(spark, odd):
                  F.countDistinct("conn_id").alias("distinct_senders"))
             .select("room_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "message_count", "distinct_senders"))
-    got = read_upsert_log(spark, f"{out}/win", ["room_id", "window_start"])
+    got = room_streams.read_activity_windows(spark, f"{out}/win")
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
@@ -131,3 +134,99 @@ def test_course_distribution_stream(spark, odd):
                                       by=("course_id",))
     got = read_upsert_log(spark, f"{out}/sum", ["course_id"])
     assert rows_of_spark(got.select(*want.columns), places=6) == rows_of_spark(want, places=6)
+
+
+@pytest.fixture(scope="module")
+def shuffled(spark, sf001, tmp_path_factory):
+    """The smallest tables dealt to 130 part files each by a hash, in no order of arrival."""
+    folder = str(tmp_path_factory.mktemp("shuffled"))
+    for table, key in (("room_events", "seq"), ("score_rows", "student_id")):
+        (read_table(spark, sf001, table).withColumn("_part", F.pmod(F.xxhash64(key), F.lit(130)))
+         .repartition(130, "_part").drop("_part").write.parquet(f"{folder}/{table}.parquet"))
+    return folder
+
+
+@pytest.fixture
+def small_steps(monkeypatch):
+    monkeypatch.setattr(io.replay_in_order, "__defaults__", (1500,))
+
+
+def test_room_streams_on_many_unordered_files(spark, shuffled, small_steps):
+    fanout = stream_jobs.live_fanout_stream(spark, shuffled)
+    want = room_jobs.message_fanout(spark, shuffled)
+    assert rows_of_spark(fanout.select(*want.columns)) == rows_of_spark(want)
+    timeline = room_jobs.room_occupancy_timeline(spark, shuffled)
+    last = (timeline.groupBy("room_id").agg(F.max(F.struct("seq", "occupancy")).alias("l"))
+            .select("room_id", F.col("l.occupancy").alias("occupancy")).filter("occupancy > 0"))
+    assert rows_of_spark(stream_jobs.room_occupancy_stream(spark, shuffled)) == rows_of_spark(last)
+
+
+def test_activity_windows_on_many_unordered_files(spark, shuffled, small_steps):
+    clean = chat.message_clean(read_table(spark, shuffled, "room_events"))
+    want = (clean.groupBy("room_id", F.window("ts", "5 minutes").alias("w"))
+            .agg(F.count(F.lit(1)).alias("m"), F.countDistinct("conn_id").alias("d"))
+            .select("room_id", "w.start", "w.end", "m", "d"))
+    assert rows_of_spark(stream_jobs.room_activity_windows(spark, shuffled)) == rows_of_spark(want)
+
+
+def first_risks(spark, data_dir):
+    """Rows at risk at the earliest time for each course and student, in one batch."""
+    flags = ["low_grade", "low_lectures", "low_labs"]
+    rows = scoring.silver_rows(cleaning.clean_scores(read_table(spark, data_dir, "score_rows")), keep=("received_at",))
+    rows = rows.withColumns(scoring.risk_flags(DEFAULT_POLICY)).where("low_grade or low_lectures or low_labs")
+    first = rows.groupBy("course_id", "student_id").agg(F.min("received_at").alias("received_at"))
+    found = {}
+    for r in rows.join(first, ["course_id", "student_id", "received_at"]).select(
+            "course_id", "student_id", "received_at", *flags).collect():
+        found.setdefault(tuple(r)[:3], set()).add(tuple(r)[3:])
+    return found
+
+
+def assert_notified_once(rows, want):
+    got = [tuple(r) for r in rows.collect()]
+    assert sorted(r[:3] for r in got) == sorted(want) and all(r[3:] in want[r[:3]] for r in got)
+
+
+def test_risk_notifications_are_raised_once(spark, shuffled, odd, small_steps):
+    assert_notified_once(stream_jobs.risk_notifications(spark, shuffled), first_risks(spark, shuffled))
+    out = _run_in_two_phases(spark, odd, "score_rows", "received_at", lambda s, o: score_streams.risk_notifications(
+        s, f"{o}/told", f"{o}/ck"))
+    assert_notified_once(spark.read.parquet(f"{out}/told"), first_risks(spark, odd))
+
+
+def test_replay_goes_on_after_a_stop(spark, odd, tmp_path):
+    rows = read_table(spark, odd, "room_events")
+
+    def start(stream, stop=None):
+        query, = room_streams.room_occupancy(stream, f"{tmp_path}/occ", f"{tmp_path}/ck", available_now=False)
+        steps = iter(range(stop or 10 ** 6))
+
+        class Stopping:
+            def processAllAvailable(self):
+                if next(steps, None) is None:
+                    raise KeyboardInterrupt
+                query.processAllAvailable()
+
+            def stop(self):
+                query.stop()
+        return [Stopping()]
+
+    with pytest.raises(KeyboardInterrupt):
+        replay_in_order(rows, "seq", str(tmp_path), lambda s: start(s, 3), rows_per_step=1000)
+    replay_in_order(rows, "seq", str(tmp_path), start, rows_per_step=1000)
+    timeline = presence.room_occupancy_timeline(rows)
+    last = (timeline.groupBy("room_id").agg(F.max(F.struct("seq", "occupancy")).alias("l"))
+            .select("room_id", F.col("l.occupancy").alias("occupancy")))
+    got = read_upsert_log(spark, f"{tmp_path}/occ", ["room_id"]).filter("occupancy > 0")
+    assert rows_of_spark(got) == rows_of_spark(last.filter("occupancy > 0"))
+
+
+def test_log_is_read_from_its_last_snapshot(spark, tmp_path):
+    schema = spark.createDataFrame([], "k int, v int").schema
+    log, source = f"{tmp_path}/log", f"{tmp_path}/in"
+    for i in range(7):
+        spark.createDataFrame([(i % 3, i), (9, i)], schema).coalesce(1).write.mode("append").parquet(source)
+        run_all([upsert_log(file_stream(spark, source, schema), log, f"{tmp_path}/ck", ["k"], "append",
+                            batches_per_snapshot=3)])
+    assert sorted(tuple(r) for r in read_upsert_log(spark, log, ["k"]).collect()) == [(0, 6), (1, 4), (2, 5), (9, 6)]
+    assert len({os.path.dirname(f) for f in read_upsert_log(spark, log, ["k"]).inputFiles()}) == 2

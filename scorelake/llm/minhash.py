@@ -141,8 +141,11 @@ def linked_groups(shared: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
                        .select("key", "hub", "node", F.coalesce("own", "node").alias("own"),
                                F.coalesce("hubs", "hub").alias("hubs")))
     work.discard(shared)
-    mixed = (placed.groupBy("key").agg(F.count("*").alias("size"), F.max(F.expr("own <> hubs")).alias("open"))
-             .where("open and size > 2").select("key"))  # a pair has been checked already
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in (1, 2)]
+    mixed = (placed.groupBy("key").agg(F.count("*").alias("size"), F.max(F.expr("own <> hubs")).alias("open"),
+                                       F.struct(*members).alias("members"))
+             .where("open and size > 2")  # a pair has been checked already
+             .groupBy("size", "members").agg(F.min("key").alias("key")).select("key"))  # buckets of the same texts
     open_rows = placed.join(mixed, "key", "left_semi").select("key", "node", "own").join(texts, "node")
     more = work.save(in_cells(open_rows, "key", "node", CELL_ROWS).select("cell", "side", "node", "own", "text")
                      .mapInArrow(joining_links(similarity, shingles), "a bigint, b bigint"))

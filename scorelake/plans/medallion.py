@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +22,8 @@ from scorelake.operators import cleaning, reports, scoring
 from scorelake.operators.quality import table_census
 from scorelake.policy import DEFAULT_POLICY, ScorePolicy
 from scorelake.sources.history import observed_overwrite, record_write, record_writes
-from scorelake.sources.tables import SCORE_ROW_SCHEMA, csv_scan, table_scan, temp_view
+from scorelake.sources.tables import (SCORE_ROW_SCHEMA, UPLOAD_CSV_SCHEMA, column_report, csv_scan, table_scan,
+                                      temp_view)
 from scorelake.sources.uploads import uploaded_score_rows
 
 log = logging.getLogger(__name__)
@@ -114,12 +116,13 @@ def medallion_etl(spark: SparkSession, score_rows_path: str, root: str,
                   policy: ScorePolicy = DEFAULT_POLICY, fmt: str = "parquet") -> DataFrame:
     """Run Bronze, Silver and Gold in order; return the census of the tables.
 
-    ``fmt`` is the input format: ``parquet`` (default) or ``csv`` (a headered
-    score file with the score-row columns); either way the fixed schema is
-    applied and nothing is inferred.
+    ``fmt`` is the input format: ``parquet`` (default) or ``csv`` (headered score
+    files with any of the score-row columns, found by name); either way the fixed schema is
+    applied and nothing is inferred.  A row that names no source file is given its own.
     """
     if fmt == "csv":
-        score_rows = csv_scan(spark, score_rows_path, SCORE_ROW_SCHEMA)
+        score_rows = csv_scan(spark, score_rows_path, SCORE_ROW_SCHEMA, "_file").withColumn(
+            "source_file", F.coalesce("source_file", F.element_at(F.split("_file", "/"), -1))).drop("_file")
     else:
         score_rows = spark.read.schema(SCORE_ROW_SCHEMA).format(fmt).load(score_rows_path)
     return medallion_etl_rows(spark, score_rows, root, run_time, policy)
@@ -137,6 +140,27 @@ def medallion_etl_rows(spark: SparkSession, score_rows: DataFrame, root: str,
     return census.select("table_name", "row_count")
 
 
+COLUMN_REPORT = "csv_column_report"
+
+
+def csv_folder_etl(spark: SparkSession, folder: str, root: str, course_pattern: str = r"(\d+)[^/\d]*$",
+                   run_time: dt.datetime | None = None, policy: ScorePolicy = DEFAULT_POLICY) -> DataFrame:
+    """The layered job over a folder of headered score files, one or more per course; returns the Gold table.
+
+    Columns are found by name (see ``csv_scan``).  A file's course is the number that the first group of
+    ``course_pattern`` finds in its path below ``folder``, which is kept as its source.  Columns
+    that files lack or have besides are stored per file as table ``csv_column_report``.
+    """
+    column_report(spark, folder, UPLOAD_CSV_SCHEMA).write.mode("overwrite").parquet(layer_path(root, COLUMN_REPORT))
+    rows = csv_scan(spark, folder, UPLOAD_CSV_SCHEMA, "_file")
+    below = F.element_at(F.split("_file", re.escape(os.path.basename(folder.rstrip("/"))) + "/", 2), 2)
+    rows = rows.withColumn("source_file", below).withColumn(
+        "course_id", F.regexp_extract("source_file", course_pattern, 1).try_cast("long"))
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCORE_ROW_SCHEMA if f.name not in rows.columns]
+    medallion_etl_rows(spark, rows.select("*", *absent).select(*SCORE_ROW_SCHEMA.names), root, run_time, policy)
+    return table_scan(spark, layer_path(root, GOLD)).select(*scoring.GOLD_COLUMNS)
+
+
 def upload_etl(spark: SparkSession, lines: DataFrame, root: str, run_time: dt.datetime | None = None,
                policy: ScorePolicy = DEFAULT_POLICY, storage: str = "parquet") -> DataFrame:
     """The layered job over the raw lines of uploaded CSV files; returns the stored Gold table.

@@ -7,10 +7,13 @@ one root folder.
 
 from __future__ import annotations
 
+import csv
 import os
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCORE_ROW_SCHEMA = T.StructType([
@@ -114,16 +117,59 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def csv_scan(spark: SparkSession, path: str,
-             schema: T.StructType | None = None) -> DataFrame:
-    """Read a headered CSV file; with no schema, column types are inferred.
+# Fields keep their spaces, doubled quotes stand for one, and quoted fields may hold line breaks.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
 
-    Inference costs a full extra pass over the data, so production jobs pass
-    ``schema`` (for score files, ``UPLOAD_CSV_SCHEMA``).
+
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every CSV file at ``path``: (file, header)."""
+    lines = (spark.read.option("recursiveFileLookup", True).text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_at")).where("_start = 0"))
+    return lines.groupBy("file").agg(F.min_by("value", "_at").alias("header"))
+
+
+def column_names(header: str) -> list[str]:
+    """Names in a CSV header line, without a byte-order mark and outer spaces."""
+    return [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]), [])]
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             file_column: str | None = None) -> DataFrame:
+    """Read headered CSV files; with no schema, column types are inferred.
+
+    With a schema, columns are found by the names in each file's header, so files may
+    differ in order and number of columns: a missing column is null, an unknown one is
+    left out, and of a repeated name the first counts.  Files with the same header are read together.
+    ``file_column`` adds the path of each row's file.  Empty fields are null.
     """
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    groups = csv_headers(spark, path).groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    types = {field.name: field.dataType for field in schema}
+    added = [] if file_column is None else [F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias(file_column)]
+    found = spark.createDataFrame([], schema if file_column is None else T.StructType([*schema, T.StructField(file_column, T.StringType())]))
+    for group in groups:
+        names = column_names(group.header)
+        known = {name: i for i, name in reversed(list(enumerate(names))) if name in types}
+        read = T.StructType([T.StructField(f"_{i}", types[name] if known.get(name) == i else T.StringType())
+                             for i, name in enumerate(names)])
+        rows = spark.read.options(**CSV_OPTIONS).schema(read).csv([unquote(file) for file in sorted(group.files)])
+        found = found.unionByName(rows.select(
+            *(F.col(f"_{known[name]}").alias(name) if name in known else F.lit(None).cast(kind).alias(name)
+              for name, kind in types.items()), *added))
+    return found
+
+
+def column_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Per CSV file, the columns of ``schema`` that its header lacks and those that it has besides."""
+    headers = csv_headers(spark, path)
+    rows = []
+    for (header,) in headers.select("header").distinct().collect():
+        names = column_names(header)
+        rows.append((header, [n for n in schema.names if n not in names], [n for n in names if n not in schema.names]))
+    told = spark.createDataFrame(rows, "header string, missing array<string>, unknown array<string>")
+    return headers.join(F.broadcast(told), "header").select("file", "missing", "unknown")  # one row per distinct header
 
 
 # The twelve columns of an uploaded score file, in file order.

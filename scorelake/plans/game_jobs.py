@@ -83,3 +83,8 @@ def game_round_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room and day round with counted votes: share of votes that went to the top target."""
     return games.vote_agreement(games.day_vote_resolution(_validated(spark, data_dir)))
+
+
+def game_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins of each side and length of games by number of players."""
+    return games.game_balance_report(game_round_replay(spark, data_dir), roster(spark, data_dir))

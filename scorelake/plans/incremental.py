@@ -1,10 +1,10 @@
 """Batch-by-batch upsert of score uploads into a stored latest-score table.
 
-Every merge writes the new table contents to a fresh version folder and only
-then appends the folder to the table's manifest; readers take the newest
-manifest entry.  A stop during a merge leaves an unlisted folder and the
-previous version untouched, and rerunning the merge completes it.  The merge
-itself is ``versions.merge_latest`` - commutative and idempotent - so
+The table is stored in buckets.  A merge reads and rewrites only those that its batch
+touches, in a fresh folder, and then appends a new version to the table's manifest, which names
+the folder of every bucket; readers take the newest version.  A stop during a merge leaves
+an unlisted folder and the previous version untouched, and rerunning the merge completes
+it.  The merge itself is ``versions.merge_latest`` - commutative and idempotent - so
 batches may arrive in any order or more than once.
 """
 
@@ -28,12 +28,17 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("batch_label", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("buckets", T.LongType()),
 ])
 
+# Uploads hold few courses, so a course lies in few buckets; it has several so that none holds a huge course.
+BUCKETS, BUCKETS_PER_COURSE = 64, 4
+
 
 def _newest(spark: SparkSession, table_root: str) -> tuple[int, str | None]:
     manifest = try_table_scan(spark, os.path.join(table_root, MANIFEST))
-    newest = manifest and manifest.orderBy(F.col("version").desc()).select("version", "version_path").first()
+    newest = manifest and manifest.orderBy(F.col("version").desc(), "version_path").select("version", "version_path").first()
     return (newest[0], newest[1]) if newest else (0, None)
 
 
@@ -51,25 +56,54 @@ def publish(spark: SparkSession, table_root: str, contents: DataFrame, label: st
     parent = _newest(spark, table_root)[0] if parent is None else parent
     target = os.path.join(table_root, f"v-{uuid.uuid4().hex}")
     rows = observed_overwrite(contents, target)
-    entry = [(target, label, rows, dt.datetime.now(dt.timezone.utc))]
-    (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1).write.mode("error")
-     .parquet(os.path.join(table_root, MANIFEST, f"version={parent + 1}")))
+    _commit(spark, table_root, [(target, label, rows, dt.datetime.now(dt.timezone.utc), None, None)], parent + 1)
     return rows
 
 
+def _commit(spark: SparkSession, table_root: str, entries: list[tuple], version: int) -> None:
+    (spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("error")
+     .parquet(os.path.join(table_root, MANIFEST, f"version={version}")))
+
+
+def bucket_folders(spark: SparkSession, table_root: str) -> dict[int, tuple]:
+    """The manifest entry of every bucket in the newest version; entries begin with the folder."""
+    manifest = try_table_scan(spark, os.path.join(table_root, MANIFEST))
+    if manifest is None:
+        return {}
+    newest = manifest.where(F.col("version") == _newest(spark, table_root)[0])
+    return {row.bucket: tuple(row) for row in newest.select(*MANIFEST_SCHEMA.names).collect()}
+
+
+def _read(spark: SparkSession, entries: list[tuple]) -> DataFrame:
+    if not entries:
+        return spark.createDataFrame([], SCORE_ROW_SCHEMA)
+    return spark.read.schema(SCORE_ROW_SCHEMA).parquet(*(entry[0] for entry in entries))
+
+
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored latest-score table (empty with the score schema when new)."""
-    cur = current_version(spark, table_root)
-    if cur is None:
-        return spark.createDataFrame([], SCORE_ROW_SCHEMA)
-    return spark.read.schema(SCORE_ROW_SCHEMA).parquet(cur)
+    return _read(spark, list(bucket_folders(spark, table_root).values()))
+
 
+def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, label: str, buckets: int = BUCKETS) -> int:
+    """Upsert ``batch`` into the table as a new version; return the table's row count.
 
-def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, label: str) -> int:
-    """Upsert ``batch`` into the table as a new version; return its row count."""
-    parent = _newest(spark, table_root)[0]
-    merged = versions.merge_latest(read_latest(spark, table_root), batch)
-    return publish(spark, table_root, merged, label, parent)
+    A table keeps the number of buckets that its first merge gave it.
+    """
+    parent, stored = _newest(spark, table_root)[0], bucket_folders(spark, table_root)
+    buckets = next((entry[-1] for entry in stored.values()), buckets)
+    bucket = F.pmod(F.xxhash64("course_id", F.pmod("student_id", F.lit(BUCKETS_PER_COURSE))), F.lit(buckets))
+    batch = batch.where("student_id is not null")
+    touched = [row[0] for row in batch.select(bucket).distinct().collect()]  # at most ``buckets``
+    if touched:
+        merged = versions.merge_latest(_read(spark, [stored[b] for b in touched if b in stored]), batch)
+        target = os.path.join(table_root, f"v-{uuid.uuid4().hex}")
+        merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(target)
+        at = dt.datetime.now(dt.timezone.utc)
+        for number, rows in spark.read.parquet(target).groupBy(F.col("_bucket").cast("long")).count().collect():
+            stored[number] = (os.path.join(target, f"_bucket={number}"), label, rows, at, number, buckets)
+        _commit(spark, table_root, list(stored.values()), parent + 1)
+    return sum(entry[2] for entry in stored.values())
 
 
 def quartile_cutoffs(rows: DataFrame) -> list[dt.datetime]:

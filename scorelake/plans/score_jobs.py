@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.operators import cleaning, early_warning, quality, reports, scoring, versions
+from scorelake.operators import cleaning, early_warning, progress, quality, reports, scoring, versions
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, percent_1dp
 from scorelake.plans import incremental, medallion
 from scorelake.policy import MARK_RANGES, PASS_LABEL
@@ -359,3 +359,20 @@ def correction_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (both.filter(F.col("first_band") != F.col("last_band"))
             .select("course_id", "student_id", "first_grade", "first_band",
                     F.col("last_grade").alias("newest_grade"), F.col("last_band").alias("newest_band")))
+
+
+def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows of the newest submissions in known courses, with the term."""
+    latest = versions.latest_score_upsert(score_rows(spark, data_dir))
+    gold = scoring.student_gpa(scoring.silver_rows(cleaning.clean_scores(latest)))
+    return _with_courses(gold, spark, data_dir, ["term"], "inner")
+
+
+def risk_flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How students with and without a risk flag fare in the following term."""
+    return progress.risk_flag_outcomes(_results(spark, data_dir))
+
+
+def course_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier and later courses with shared students: correlation of grades, and failures in each."""
+    return progress.course_links(_results(spark, data_dir))

@@ -308,3 +308,27 @@ TABLE_CENSUS = " UNION ALL ".join(
     [f"SELECT '{t}' AS table_name, true AS present, (SELECT count(*) FROM {t}) AS row_count, "
      f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count" for t in _CENSUS_TABLES]
     + ["SELECT 'missing_table', false, CAST(NULL AS BIGINT), CAST(NULL AS INTEGER)"])
+
+_RESULTS = f"results AS (SELECT g.*, c.term FROM ({LATEST_GOLD_REFRESH}) g JOIN courses c USING (course_id))"
+
+RISK_FLAG_OUTCOMES = f"""WITH {_RESULTS},
+terms AS (SELECT term, lead(term) OVER (ORDER BY term) AS next_term FROM (SELECT DISTINCT term FROM results)),
+students AS (SELECT term, student_id, bool_or(at_risk) AS flagged, bool_or(pass_fail = 'Fail') AS failed
+             FROM results GROUP BY term, student_id),
+counted AS (
+  SELECT s.term, s.flagged, count(*) AS students, count(n.student_id) AS returned,
+         count(*) FILTER (WHERE n.failed) AS failed_next
+  FROM students s JOIN terms t ON t.term = s.term AND t.next_term IS NOT NULL
+  LEFT JOIN students n ON n.student_id = s.student_id AND n.term = t.next_term
+  GROUP BY s.term, s.flagged)
+SELECT *, CASE WHEN returned > 0 THEN {pct_1('failed_next', 'returned')} END AS failed_pct FROM counted"""
+
+COURSE_LINKS = f"""WITH {_RESULTS}
+SELECT a.course_id AS first_course_id, b.course_id AS second_course_id, count(*) AS shared_students,
+       CASE WHEN min(a.grade_10) < max(a.grade_10) AND min(b.grade_10) < max(b.grade_10)
+            THEN round(corr(a.grade_10, b.grade_10), 6) END AS grade_corr,
+       count(*) FILTER (WHERE a.pass_fail = 'Fail') AS failed_first,
+       count(*) FILTER (WHERE b.pass_fail = 'Fail') AS failed_second,
+       count(*) FILTER (WHERE a.pass_fail = 'Fail' AND b.pass_fail = 'Fail') AS failed_both
+FROM results a JOIN results b ON a.student_id = b.student_id AND a.term < b.term
+GROUP BY a.course_id, b.course_id"""

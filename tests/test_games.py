@@ -214,3 +214,21 @@ def test_replay_accepts_the_actions_that_validation_accepts(spark):
         accepted = games.action_validation(actions, roster, rules=rules).first().accepted
         assert accepted == (winner is not None)
         assert games.game_round_replay(actions, roster, rules).first().winner == winner
+
+
+def test_balance_sums_up_the_replay(spark, sf01):
+    replay = J.game_round_replay(spark, sf01).toPandas()
+    roster = J.roster(spark, sf01).where("role is not null").toPandas()
+    replay["players"] = replay.room_id.map(roster.groupby("room_id").member_id.nunique())
+    report = J.game_balance_report(spark, sf01).toPandas().set_index("players")
+    assert sorted(report.index) == sorted(replay.players.unique())
+    for players, rooms in replay.groupby("players"):
+        row, won = report.loc[players], rooms.winner.value_counts()
+        decided = rooms[rooms.winner.notna()]
+        assert row.games == len(rooms) and row.undecided == len(rooms) - len(decided)
+        assert (row.villager_wins, row.werewolf_wins) == (won.get("Villagers", 0), won.get("Werewolves", 0))
+        if len(decided):
+            assert row.werewolf_win_pct == round(row.werewolf_wins / len(decided) * 100, 1)
+            assert abs(row.avg_end_round - decided.end_round.mean()) <= 0.005 + 1e-9
+        else:
+            assert row.isna()[["werewolf_win_pct", "avg_end_round"]].all()

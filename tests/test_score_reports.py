@@ -40,6 +40,8 @@ CASES = [
     ("correction_band_changes", S.CORRECTION_BAND_CHANGES, 12),
     ("medallion_etl", S.MEDALLION_TABLE_COUNTS, 12),
     ("table_census", S.TABLE_CENSUS, 12),
+    ("risk_flag_outcomes", S.RISK_FLAG_OUTCOMES, 12),
+    ("course_links", S.COURSE_LINKS, 5),
 ]
 
 

@@ -3,6 +3,8 @@
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from scorelake.operators import versions
 from scorelake.plans import incremental
 from scorelake.plans import score_jobs as J
@@ -36,6 +38,21 @@ def test_interrupted_merge_keeps_previous_version(spark, data_root):
     assert incremental.current_version(spark, root) == before
 
 
+def test_merge_leaves_other_buckets_in_place(spark, data_root):
+    rows = J.score_rows(spark, f"{data_root}/odd").where("student_id is not null")
+    root = new_run_folder(spark, "merge-buckets")
+    total = incremental.merge_batch(spark, root, rows, "all")
+    assert total == versions.latest_score_upsert(rows).count()
+    before = incremental.bucket_folders(spark, root)
+    course = rows.first().course_id
+    assert incremental.merge_batch(spark, root, rows.where(F.col("course_id") == course), "one course") == total
+    after = incremental.bucket_folders(spark, root)
+    changed = {b for b in after if after[b] != before[b]}
+    assert 0 < len(changed) <= incremental.BUCKETS_PER_COURSE < len(before)
+    assert incremental.merge_batch(spark, root, rows.limit(0), "nothing") == total
+    assert incremental.bucket_folders(spark, root) == after
+
+
 def test_incremental_job_matches_sql(spark, sf01):
     assert_same_rows(J.incremental_score_merge(spark, sf01), duck(sf01), S.LATEST_SCORE_UPSERT)
 

@@ -15,7 +15,8 @@ from scorelake.llm.workspace import Workspace
 
 WINDOW = 10
 SHINGLE = 3
-SHARES = 16
+SHARES = 8
+FILTER_BITS = 1 << 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # ASCII characters that no word holds
 BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -35,6 +36,20 @@ def _shingle(run: Column, at: Column, size: int) -> Column:
     return F.xxhash64(F.lit(size), *(F.get(run, at + k) for k in range(size)))
 
 
+def likely_among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` does not occur in that of ``values``.
+
+    None that does occur is lost.  What is sent to all tasks is one bit for each hash, ``FILTER_BITS``
+    at most however many values there are, so that the other rows need not be dealt out.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    words = (values.select(bit.alias("_bit")).groupBy(F.floor(F.col("_bit") / 64).alias("_word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(_bit % 64)))").alias("_bits")))
+    marked = rows.withColumn("_at", bit)
+    return (marked.join(F.broadcast(words), F.floor(F.col("_at") / 64) == F.col("_word"))
+            .where("shiftrightunsigned(_bits, int(_at % 64)) & 1 = 1").select(*rows.columns))
+
+
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     """All runs of ``window`` words of each item (item_id, window); a shorter item is one run."""
     cut = items.select("item_id", words("text").alias("words")).where(F.size("words") > 0)
@@ -71,8 +86,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     found = None
     for size in sizes or [SHINGLE]:
         some = (placed.where(F.col("at") + size <= F.col("n_words"))
-                .select("row", "n_words", "at", _shingle(F.col("words"), F.col("at"), size).alias("shingle"))
-                .join(wanted, "shingle", "left_semi"))
+                .select("row", "n_words", "at", _shingle(F.col("words"), F.col("at"), size).alias("shingle")))
+        some = likely_among(some, "shingle", wanted).join(wanted, "shingle", "left_semi")
         found = some if found is None else found.unionByName(some)
     found = work.save(found)
     rarity = found.groupBy("shingle").count()
@@ -87,7 +102,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
                            .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
                            .select("row", start.alias("start"), "length", "window"))
     same = F.slice("words", F.col("start") + 1, F.col("length")) == F.col("window")
-    few = rows.select("row", "words").join(candidates.select("row").distinct(), "row", "left_semi")
+    few = likely_among(rows.select("row", "words"), "row", candidates)
     leaks = work.save(candidates.join(few, "row").where(same)
                       .select("row", "start", (F.col("start") + F.col("length")).alias("end"), "window"))
     order = Window.partitionBy("row").orderBy("start", "end")

@@ -14,7 +14,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,15 +36,16 @@ MANIFEST_SCHEMA = T.StructType([
 BUCKETS, BUCKETS_PER_COURSE = 64, 4
 
 
-def _newest(spark: SparkSession, table_root: str) -> tuple[int, str | None]:
+def newest(spark: SparkSession, table_root: str) -> tuple[int, str | None]:
+    """Number and folder of the newest committed version; 0 and None for an empty table."""
     manifest = try_table_scan(spark, os.path.join(table_root, MANIFEST))
-    newest = manifest and manifest.orderBy(F.col("version").desc(), "version_path").select("version", "version_path").first()
-    return (newest[0], newest[1]) if newest else (0, None)
+    last = manifest and manifest.orderBy(F.col("version").desc(), "version_path").select("version", "version_path").first()
+    return (last[0], last[1]) if last else (0, None)
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest committed version, or None for an empty table."""
-    return _newest(spark, table_root)[1]
+    return newest(spark, table_root)[1]
 
 
 def publish(spark: SparkSession, table_root: str, contents: DataFrame, label: str, parent: int | None = None) -> int:
@@ -53,14 +54,15 @@ def publish(spark: SparkSession, table_root: str, contents: DataFrame, label: st
     Each version number can be committed once: if another writer has published a
     version on the same parent meanwhile, this one fails and nothing is replaced.
     """
-    parent = _newest(spark, table_root)[0] if parent is None else parent
+    parent = newest(spark, table_root)[0] if parent is None else parent
     target = os.path.join(table_root, f"v-{uuid.uuid4().hex}")
     rows = observed_overwrite(contents, target)
-    _commit(spark, table_root, [(target, label, rows, dt.datetime.now(dt.timezone.utc), None, None)], parent + 1)
+    commit(spark, table_root, [(target, label, rows, dt.datetime.now(dt.timezone.utc), None, None)], parent + 1)
     return rows
 
 
-def _commit(spark: SparkSession, table_root: str, entries: list[tuple], version: int) -> None:
+def commit(spark: SparkSession, table_root: str, entries: list[tuple], version: int) -> None:
+    """Append a version made of ``entries`` to the manifest; fails if that version exists."""
     (spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("error")
      .parquet(os.path.join(table_root, MANIFEST, f"version={version}")))
 
@@ -70,8 +72,8 @@ def bucket_folders(spark: SparkSession, table_root: str) -> dict[int, tuple]:
     manifest = try_table_scan(spark, os.path.join(table_root, MANIFEST))
     if manifest is None:
         return {}
-    newest = manifest.where(F.col("version") == _newest(spark, table_root)[0])
-    return {row.bucket: tuple(row) for row in newest.select(*MANIFEST_SCHEMA.names).collect()}
+    last = manifest.where(F.col("version") == newest(spark, table_root)[0])
+    return {row.bucket: tuple(row) for row in last.select(*MANIFEST_SCHEMA.names).collect()}
 
 
 def _read(spark: SparkSession, entries: list[tuple]) -> DataFrame:
@@ -85,14 +87,19 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     return _read(spark, list(bucket_folders(spark, table_root).values()))
 
 
+def bucket_of(buckets: int) -> Column:
+    """Bucket of a row's course and student."""
+    return F.pmod(F.xxhash64("course_id", F.pmod("student_id", F.lit(BUCKETS_PER_COURSE))), F.lit(buckets))
+
+
 def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, label: str, buckets: int = BUCKETS) -> int:
     """Upsert ``batch`` into the table as a new version; return the table's row count.
 
     A table keeps the number of buckets that its first merge gave it.
     """
-    parent, stored = _newest(spark, table_root)[0], bucket_folders(spark, table_root)
+    parent, stored = newest(spark, table_root)[0], bucket_folders(spark, table_root)
     buckets = next((entry[-1] for entry in stored.values()), buckets)
-    bucket = F.pmod(F.xxhash64("course_id", F.pmod("student_id", F.lit(BUCKETS_PER_COURSE))), F.lit(buckets))
+    bucket = bucket_of(buckets)
     batch = batch.where("student_id is not null")
     touched = [row[0] for row in batch.select(bucket).distinct().collect()]  # at most ``buckets``
     if touched:
@@ -102,7 +109,7 @@ def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, label: s
         at = dt.datetime.now(dt.timezone.utc)
         for number, rows in spark.read.parquet(target).groupBy(F.col("_bucket").cast("long")).count().collect():
             stored[number] = (os.path.join(target, f"_bucket={number}"), label, rows, at, number, buckets)
-        _commit(spark, table_root, list(stored.values()), parent + 1)
+        commit(spark, table_root, list(stored.values()), parent + 1)
     return sum(entry[2] for entry in stored.values())
 
 

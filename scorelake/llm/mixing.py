@@ -71,9 +71,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, total_share: float = TOTAL_SHARE,
-        max_epochs: float = MAX_EPOCHS, seed: int = 7) -> DataFrame:
+        max_epochs: float = MAX_EPOCHS, seed: int = 7, quality: DataFrame | None = None) -> DataFrame:
     """How often the mix takes each document: ``docs`` needs doc_id, text and source.
 
+    ``quality`` holds doc_id and score (0 to 1): within a source, documents are drawn with chances
+    in proportion to it, in steps of a tenth and never below ``LEAST_WEIGHT``.  Of repeated ids the best score
+    counts.  Documents without a score, or all without ``quality``, are weighed by their share of letters.
+
     Returns per input row doc_id, source, size (words; null text 0), source_size,
     target (of its source), copies and taken (words taken, repeats counted).  Whole
     documents are taken, so a source's sum differs from its target by less than one
@@ -82,11 +86,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, total_shar
     """
     work = Workspace(docs.sparkSession, "mixing")
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = work.save(docs.select("doc_id", "source", "text").mapInArrow(
+    measured = docs.select("doc_id", "source", "text").mapInArrow(
         _measured, "doc_id bigint, source string, size bigint, weight double")
-        .withColumn("key", -F.log(draw) / F.col("weight")).drop("weight")
-        # about as many documents in each bin, since the keys fall off exponentially
-        .withColumn("bin", F.floor(KEY_BINS * (1 - F.exp(-F.col("key"))))))
+    if quality is not None:
+        scores = quality.where("doc_id is not null").groupBy("doc_id").agg(F.max("score").alias("score"))
+        graded = F.greatest(F.round("score", 1), F.lit(LEAST_WEIGHT))
+        measured = measured.join(scores, "doc_id", "left").withColumn("weight", F.coalesce(graded, "weight")).drop("score")
+    rows = work.save(measured.withColumn("key", -F.log(draw) / F.col("weight")).drop("weight")
+                     # about as many documents in each bin, since the keys fall off exponentially
+                     .withColumn("bin", F.floor(KEY_BINS * (1 - F.exp(-F.col("key"))))))
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     sizes = bins.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, total_share, max_epochs).withColumn(

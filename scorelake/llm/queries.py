@@ -56,8 +56,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of sources by weight takes."""
-    return mixing.mix(_table(spark, data_dir, "documents")).select(
+    """How many words of each document a mix of sources by weight takes; better documents are likelier."""
+    docs = _table(spark, data_dir, "documents")
+    scores = quality.score_quality(docs, _table(spark, data_dir, "labels"))
+    return mixing.mix(docs, quality=scores).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -124,6 +124,22 @@ def test_mix_meets_targets(spark, odd_docs):
     assert found.sort_values("doc_id").taken.tolist() == again.sort_values("doc_id").taken.tolist()
 
 
+def test_mix_draws_documents_by_their_score(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "'some words here' as text", "'s' || id % 3 as source")
+    # half of the documents are good; one id has two scores, one none, and a null id has one
+    scores = spark.range(5999).selectExpr("id as doc_id", "if(id % 2 = 0, 0.9, 0.3) as score").union(
+        spark.createDataFrame([(0, 0.2), (None, 0.5)], "doc_id bigint, score double"))
+    found = mixing.mix(docs, total_share=0.4, quality=scores).toPandas()
+    assert len(found) == 6000
+    taken = found.groupby(["source", found.doc_id % 2]).copies.mean().unstack()
+    assert (taken[0] > 1.2 * taken[1]).all() and (taken[1] > 0).all()
+    # drawn one by one with these chances: a share t ** weight of each kind is left over
+    for source, (good, bad) in taken.iterrows():
+        if good < 1:
+            assert np.log1p(-good) / np.log1p(-bad) == pytest.approx(3, rel=0.25)
+    assert mixing.mix(docs, quality=scores.limit(0)).count() == 6000
+
+
 def test_vector_links_equal_brute_force(spark):
     r = np.random.default_rng(5)
     x = r.standard_normal((300, 32))

@@ -49,6 +49,7 @@ def test_days_equal_results_computed_anew(spark, data_root, name):
 def test_no_rows_and_withdrawn_results(spark, sf001):
     root = new_run_folder(spark, "daily-empty")
     row = read_table(spark, sf001, "score_rows").where("student_id is not null").limit(1)
+    # made-up marks for a student of the table
     marks = {f"quiz{i}_marks": F.lit(5.0) for i in (1, 2, 3)} | {"midterm_marks": F.lit(20.0), "final_marks": F.lit(40.0)}
     on = lambda day, **other: row.withColumns(marks | {"received_at": F.lit(dt.datetime(2026, 1, day))} | other)
     assert daily.take_in(spark, root, row.limit(0)).count() == 0

@@ -41,8 +41,8 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen, letters = (np.concatenate(([0], np.cumsum(x)))[at] for x in (~is_space(part), letter[part]))
             weight[first:end] += (1 - LEAST_WEIGHT) * np.diff(letters) / np.maximum(np.diff(seen), 1)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["source"], pa.array(size), pa.array(np.round(weight, 6))],
-            ["doc_id", "source", "size", "weight"])
+            [batch["doc_id"], batch["source"], batch["version"], pa.array(size), pa.array(np.round(weight, 6))],
+            ["doc_id", "source", "version", "size", "weight"])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -79,15 +79,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, total_shar
     counts.  Documents without a score, or all without ``quality``, are weighed by their share of letters.
 
     Returns per input row doc_id, source, size (words; null text 0), source_size,
-    target (of its source), copies and taken (words taken, repeats counted).  Whole
+    target (of its source), copies, taken (words taken, repeats counted) and version (a hash of the text).  Whole
     documents are taken, so a source's sum differs from its target by less than one
     document.  Keys come from a hash of ``seed``, doc_id and size: another run takes
     the same documents.  A null source is a source.
     """
     work = Workspace(docs.sparkSession, "mixing")
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    measured = docs.select("doc_id", "source", "text").mapInArrow(
-        _measured, "doc_id bigint, source string, size bigint, weight double")
+    measured = docs.select("doc_id", "source", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        _measured, "doc_id bigint, source string, version bigint, size bigint, weight double")
     if quality is not None:
         scores = quality.where("doc_id is not null").groupBy("doc_id").agg(F.max("score").alias("score"))
         graded = F.greatest(F.round("score", 1), F.lit(LEAST_WEIGHT))
@@ -121,16 +121,19 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, total_shar
                  | F.coalesce(F.col("bin") < F.col("edge_bin"), F.lit(False))).cast("int"))
     return outside.unionByName(inside).withColumn("copies", F.col("epochs") + F.col("more")).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).alias("taken"))
+        (F.col("copies") * F.col("size")).alias("taken"), "version")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as many times as :func:`mix` takes it, columns unchanged.
 
-    Rows that share a doc_id must be equal; a null doc_id is matched like any other.
+    Rows are told apart by doc_id, source and text, nulls included.  Rows equal in all
+    three are each taken as often as the one of them that :func:`mix` takes most.
     """
-    taken = (mix(docs, **options).where("copies > 0").groupBy("doc_id")
-             .agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    taken = (mix(docs, **options).where("copies > 0")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("version").alias("_version"))
+             .agg(F.max("copies").alias("_copies")))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+                      & (F.xxhash64("text") == F.col("_version")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies").cast("long"))))
             .select(*[docs[c] for c in docs.columns]))

@@ -145,7 +145,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     per input row: vec_id, n_links (other vectors linked directly, copies included),
     component_id (the smallest vec_id reachable) and kept (vec_id = component_id).
     Vectors that are null, empty, zero, or hold a null or non-finite number link with
-    nothing.  Vectors of different lengths never link.
+    nothing.  Vectors of different lengths never link.  Different vectors may share a vec_id;
+    each keeps its own links.  A null vec_id never names a component that holds others.
     """
     work = Workspace(vectors.sparkSession, "vectors")
     single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
@@ -157,16 +158,20 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
                      .withColumn("content", F.sha2(F.to_json("vector"), 256)))
     # copies are compared once
     distinct = work.save(rows.where("vector is not null").groupBy("content").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")))
-    dealt = distinct.where("node is not null").select("node", "copies", "vector", F.size("vector").alias("size")).mapInArrow(
+        F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
+        .withColumn("node", F.xxhash64("content")))
+    dealt = distinct.select("node", "copies", "vector", F.size("vector").alias("size")).mapInArrow(
         _dealt, f"bucket bigint, node bigint, copies bigint, vector {kind}, home boolean")
     links = work.save(in_cells(dealt, "bucket", "node", CELL_ROWS).mapInArrow(
         _linked(cosine), "a bigint, b bigint, links bigint"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    named = (distinct.select("content", "node", "copies").join(counts, "node", "left")
-             .join(connected_components(links.select("a", "b"), work), "node", "left")
+    members = connected_components(links.select("a", "b"), work)
+    names = (members.join(distinct.select("node", "least"), "node").groupBy("component")
+             .agg(F.min("least").alias("name")))
+    named = (distinct.select("content", "node", "copies", "least").join(counts, "node", "left")
+             .join(members.join(names, "component").select("node", "name"), "node", "left")
              .select("content", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "node").alias("component_id")))
+                     F.coalesce("name", "least").alias("component_id")))
     return rows.join(named, "content", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(

@@ -6,6 +6,7 @@ All texts, vectors and credentials here are made up for the tests.
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,25 @@ def test_mix_draws_documents_by_their_score(spark):
     assert mixing.mix(docs, quality=scores.limit(0)).count() == 6000
 
 
+def test_mixed_documents_tell_rows_apart_by_more_than_their_id(spark):
+    rows = [(None, "w " * (1 + i), "s") for i in range(40)] + [(7, "v " * (1 + i), f"s{i % 2}") for i in range(40)]
+    rows += [(8, None, None), (8, "", "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    wanted = {(r["doc_id"], r["source"], r["size"]): r["copies"] for r in mixing.mix(docs).collect() if r["size"]}
+    got = Counter((r["doc_id"], r["source"], len(r["text"].split()))
+                  for r in mixing.mixed_documents(docs).collect() if r["text"])
+    assert len(set(wanted.values())) > 1 and got == {k: n for k, n in wanted.items() if n}
+
+
+def test_different_vectors_may_share_an_id(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.1]), (3, [0.0, 0.0, 1.0]),
+            (None, [0.1, 0.0, 1.0]), (None, [-1.0, 0.0, 0.0])]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    assert Counter(tuple(r) for r in found.collect()) == Counter([
+        (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (3, 1, 3, True), (None, 1, 3, False),
+        (None, 0, None, True)])
+
+
 def test_vector_links_equal_brute_force(spark):
     r = np.random.default_rng(5)
     x = r.standard_normal((300, 32))

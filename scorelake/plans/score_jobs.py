@@ -347,18 +347,15 @@ def correction_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only keys whose first and newest rows both pass cleaning are compared.
     """
-    ends = versions.first_and_latest(score_rows(spark, data_dir))
-
-    def graded(side: str) -> DataFrame:
-        row = ends.select(*[F.col(f"{side}.{c}").alias(c) for c in versions.SCORE_COLUMNS])
-        gold = scoring.student_gpa(scoring.silver_rows(cleaning.clean_scores(row)))
-        return gold.select("course_id", "student_id", F.col("grade_10").alias(f"{side[1:]}_grade"),
-                           F.col("letter_grade").alias(f"{side[1:]}_band"))
-
-    both = graded("_first").join(graded("_last"), ["course_id", "student_id"])
-    return (both.filter(F.col("first_band") != F.col("last_band"))
-            .select("course_id", "student_id", "first_grade", "first_band",
-                    F.col("last_grade").alias("newest_grade"), F.col("last_band").alias("newest_band")))
+    ends = versions.first_and_latest(score_rows(spark, data_dir)).filter("course_id is not null")
+    # both ends are graded as rows of their own and meet again by the key they were grouped by
+    rows = ends.select(F.posexplode(F.array("_first", "_last")).alias("newest", "row")).select("newest", "row.*")
+    gold = scoring.student_gpa(scoring.silver_rows(cleaning.clean_scores(rows), keep=("newest",)), keep=("newest",))
+    end = lambda newest, column: F.max(F.when(F.col("newest") == newest, F.col(column)))
+    return (gold.groupBy("course_id", "student_id")
+            .agg(end(0, "grade_10").alias("first_grade"), end(0, "letter_grade").alias("first_band"),
+                 end(1, "grade_10").alias("newest_grade"), end(1, "letter_grade").alias("newest_band"))
+            .filter("first_band <> newest_band"))
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:

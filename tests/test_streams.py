@@ -71,6 +71,14 @@ def test_occupancy_stream(spark, odd):
     assert got == rows_of_spark(last)
 
 
+def test_occupancy_of_rooms_taken_in_pieces(spark, odd):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        test_occupancy_stream(spark, odd)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_live_fanout_stream(spark, odd):
     out = _run_in_two_phases(spark, odd, "room_events", "seq", lambda s, o: room_streams.live_fanout(
         s, f"{o}/fan", f"{o}/ck"))

@@ -18,7 +18,10 @@ DEPTH = 12
 WIDTHS, FILTERS = (1, 2, 3), 8  # words under a filter; filters of each width
 PREFIX = 6  # bytes; words also share an embedding by their beginning
 TRAINING_ROWS = 12_000
-TRAINING_STEPS = 900
+TRAINING_STEPS = 900  # at most, and no more than go PASSES times over the rarer answer
+PASSES = 100
+LEAST_TEXTS = 3  # words in fewer of the texts to learn from say nothing
+PRIOR_TEXTS = 60  # of either kind, added to those that hold a word, so that few of them tell little
 BATCH = 64
 CALIBRATION_SHARE = 5  # one in five sampled documents sets the thresholds
 TOXIC = 0.5
@@ -135,12 +138,29 @@ def train(texts: list[str], answers: np.ndarray, languages: list[str | None], st
         ends = np.cumsum(sizes)
         return slots[:, np.repeat(first[rows] - ends + sizes, sizes) + np.arange(ends[-1])], np.append(0, ends)
 
+    # Where labels are few, a network learns toxic texts by their rare words: these stay at zero,
+    # and the others start from how much likelier they are in toxic texts.
+    share, rare = answers[fitted].mean(), {}
+    for name, row in zip(("words", "starts"), slots):
+        seen = np.zeros((2, SLOTS))  # texts of either answer that hold a word
+        for i in fitted:
+            seen[answers[i], np.unique(row[first[i]:first[i + 1]])] += 1
+        rare[name] = seen.sum(axis=0) < LEAST_TEXTS
+        if 0 < share < 1:
+            likelier = np.log((seen[1] / share + PRIOR_TEXTS) / (seen[0] / (1 - share) + PRIOR_TEXTS))
+            network.weights[name][:, 0] = np.clip(2 * likelier, -2, 2)  # larger ones would leave nothing to learn
+        network.weights[name][rare[name]] = 0
+
     groups = [fitted[answers[fitted] == a] for a in (0, 1)]
     groups = [g for g in groups if len(g)]
+    steps = min(steps, -(-PASSES * len(groups) * min(map(len, groups)) // BATCH))
     adam = Adam(network.weights, 0.01, steps)
     for _ in range(steps):  # as many toxic as clean documents in a batch
         rows = np.concatenate([order.choice(g, BATCH // len(groups)) for g in groups])
-        adam.step(network.gradients(*some(rows), answers[rows]))
+        found = network.gradients(*some(rows), answers[rows])
+        for name, none in rare.items():
+            found[name][none] = 0
+        adam.step(found)
     names = sorted({name for name in languages if name is not None})
     if names:
         counts = np.ones((SLOTS, len(names)), np.float32)

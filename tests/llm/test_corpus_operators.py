@@ -300,3 +300,16 @@ def test_word_slots_of_many_texts_equal_those_hashed_at_once():
     data, offsets = utf8_column(pa.array(["One two", "", None, "three " * 400_000, "fin"]))
     for at_once, in_runs in zip(toxicity.word_slots(data, offsets), toxicity.compact_slots(data, offsets)):
         assert (at_once == in_runs).all()
+
+
+def test_toxicity_is_learnt_from_few_labels():
+    r, rude = random.Random(4), [f"rude{i}" for i in range(8)]  # made-up words in place of insults
+    common = words(11, 300)
+
+    def text(toxic: int) -> str:  # every text also has words of its own
+        return " ".join(r.sample(common, 60) + words(r.randrange(1 << 30), 40) + toxic * r.sample(rude, 3))
+    answers = np.array([int(i % 8 == 0) for i in range(400)])
+    texts = [text(a) for a in answers]
+    network = toxicity.train(texts[:300], answers[:300], [None] * 300)
+    found = network.score(*utf8_column(pa.array(texts[300:]))) >= toxicity.TOXIC
+    assert found[answers[300:] == 1].mean() > 0.8 and found[answers[300:] == 0].mean() < 0.05

@@ -5,6 +5,7 @@ import re
 import time
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scorelake.llm import language, lines, minhash, queries, secret_scan
@@ -111,3 +112,25 @@ def test_language_job_holds_a_quarter_out_and_needs_letters(spark, tmp_path):
     assert [found[i]["lang_pred"] for i in range(3)] == [language.UNKNOWN] * 3
     assert all(r["held_out"] == (zlib.crc32(str(i).encode()) % 4 == 2) for i, r in found.items())
     assert all(r["lang_pred"] == rows[i][2] for i, r in found.items() if i >= 3)
+
+
+def test_only_lines_in_question_leave_their_documents(spark):
+    """Long documents without repeats are not moved to find the texts of a few repeated lines."""
+    texts = pa.array(["alone here\nsaid twice", "said twice\n" + "never again " * 50])
+    nodes = [n for *_, found in lines._filled_lines(iter([pa.RecordBatch.from_arrays([texts], ["text"])])) for n in found.tolist()]
+    pick = lines._texts_of_lines(lambda names: names == nodes[1])
+    found = [row for batch in pick(iter([pa.RecordBatch.from_arrays([texts], ["text"])])) for row in batch.to_pylist()]
+    assert found == [{"node": nodes[1], "text": "said twice"}]
+
+
+def test_sketches_never_hide_a_like_pair():
+    r = random.Random(3)
+    texts = [text for _, text in made_up_docs(150)] + ["".join(r.choice("ab") for _ in range(n)) for n in range(40)]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["node", "text"])
+    found = pa.Table.from_batches(minhash.sketched(lines._line_shingles)(iter([rows]))).to_pydict()
+    sets = [grams(text) if text else set() for text in texts]
+    assert found["size"] == [len(s) for s in sets]
+    for i in range(len(texts)):
+        for j in range(i):
+            differing = sum(((found[name][i] ^ found[name][j]) & (1 << 64) - 1).bit_count() for name in minhash.SKETCH)
+            assert differing <= len(sets[i] ^ sets[j])

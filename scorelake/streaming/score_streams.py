@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scorelake.functions.numeric import exact_mean_2dp, hundredths, round_half_up
 from scorelake.operators import cleaning, scoring
@@ -74,19 +75,22 @@ def course_distribution(rows: DataFrame, summary_path: str, checkpoint: str,
 
 NOTIFICATION = ("course_id long, student_id long, notified_for timestamp, "
                 "low_grade boolean, low_lectures boolean, low_labs boolean")
+STUDENT_IN_COURSE = ["course_id", "student_id"]
 
 
-def _first_risk(key, frames, state: GroupState):
-    """The earliest row of a student's first micro-batch at risk; nothing ever after."""
-    earliest = None
-    for frame in frames:
-        row = frame.loc[[frame["notified_for"].idxmin()]]
-        if earliest is None or row["notified_for"].iloc[0] < earliest["notified_for"].iloc[0]:
-            earliest = row
-    if state.exists or earliest is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame(earliest)
+def _first_rows(rows: pa.Table) -> pa.Table:
+    others = [name for name in rows.column_names if name not in STUDENT_IN_COURSE]
+    first = rows.sort_by("notified_for").group_by(STUDENT_IN_COURSE, use_threads=False).aggregate(
+        [(name, "first", pc.ScalarAggregateOptions(skip_nulls=False)) for name in others])
+    return first.select([*STUDENT_IN_COURSE, *(f"{name}_first" for name in others)]).rename_columns(
+        [*STUDENT_IN_COURSE, *others])
+
+
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest row of each student in a course among the rows of a task."""
+    found = [_first_rows(pa.Table.from_batches([batch])) for batch in batches]
+    if found:
+        yield from _first_rows(pa.concat_tables(found)).to_batches()
 
 
 def risk_notifications(rows: DataFrame, out_path: str, checkpoint: str, policy: ScorePolicy = DEFAULT_POLICY,
@@ -102,6 +106,7 @@ def risk_notifications(rows: DataFrame, out_path: str, checkpoint: str, policy:
     flags = scoring.risk_flags(policy)
     alerts = (scored.withColumns(flags).where("low_grade or low_lectures or low_labs")
               .select("course_id", "student_id", F.col("received_at").alias("notified_for"), *flags))
-    first = alerts.groupBy("course_id", "student_id").applyInPandasWithState(
-        _first_risk, NOTIFICATION, "notified boolean", "append", GroupStateTimeout.NoTimeout)
+    # one row per student and course and micro-batch, so that dropping duplicates has nothing to choose
+    first = (alerts.repartition(*STUDENT_IN_COURSE).mapInArrow(_earliest, NOTIFICATION)
+             .dropDuplicates(STUDENT_IN_COURSE))
     return [append_to_files(first, out_path, checkpoint, available_now=available_now)]

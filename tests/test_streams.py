@@ -1,10 +1,12 @@
 """Streams equal their batch jobs across micro-batches, stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pyarrow as pa
 import pytest
 
 from scorelake.operators import chat, cleaning, games, presence, reports, scoring
@@ -238,3 +240,14 @@ def test_log_is_read_from_its_last_snapshot(spark, tmp_path):
                             batches_per_snapshot=3)])
     assert sorted(tuple(r) for r in read_upsert_log(spark, log, ["k"]).collect()) == [(0, 6), (1, 4), (2, 5), (9, 6)]
     assert len({os.path.dirname(f) for f in read_upsert_log(spark, log, ["k"]).inputFiles()}) == 2
+
+
+def test_one_call_notifies_about_many_students():
+    at = [dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
+    rows = pa.table({"course_id": [1, 1, 1, 2, 2], "student_id": [5, 5, 6, None, None],
+                     "notified_for": pa.array([at[1], at[0], at[2], at[2], at[1]], pa.timestamp("us", "UTC")),
+                     "low_grade": [True, False, True, True, None], "low_lectures": [False, True, False, False, True],
+                     "low_labs": [False] * 5})
+    found = [tuple(row.values()) for batch in score_streams._earliest(iter(rows.to_batches(max_chunksize=2))) for row in batch.to_pylist()]
+    assert sorted(found, key=str) == [(1, 5, at[0], False, True, False), (1, 6, at[2], True, False, False),
+                                      (2, None, at[1], None, True, False)]

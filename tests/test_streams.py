@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -251,3 +252,23 @@ def test_one_call_notifies_about_many_students():
     found = [tuple(row.values()) for batch in score_streams._earliest(iter(rows.to_batches(max_chunksize=2))) for row in batch.to_pylist()]
     assert sorted(found, key=str) == [(1, 5, at[0], False, True, False), (1, 6, at[2], True, False, False),
                                       (2, None, at[1], None, True, False)]
+
+
+def test_one_call_serves_many_rooms():
+    class State:
+        exists, get = True, ([7], [70])
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def remove(self):
+            self.exists = False
+
+    state = State()
+    events = pd.DataFrame([(1, 8, "join", 80), (2, 8, "message", 80), (3, 7, "message", None), (4, 7, "leave", 70),
+                           (5, 7, "message", 71)], columns=["seq", "room_id", "kind", "conn_id"])
+    found = pd.concat(room_streams._fanout((0,), iter([events[3:], events[:3]]), state))
+    assert sorted(found.values.tolist()) == [[7, [3], [None], [70]], [8, [2], [80], [80]]]
+    assert state.get == ([8], [80])  # nothing is kept of room 7, which is empty
+    list(room_streams._fanout((0,), iter([pd.DataFrame([(6, 8, "leave", 80)], columns=events.columns)]), state))
+    assert not state.exists

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorelake.operators import reports
 from scorelake.operators.quality import table_census
@@ -20,6 +21,7 @@ from scorelake.sources.history import observed_overwrite, record_writes
 from scorelake.sources.tables import table_overwrite, table_scan, try_table_scan
 
 STUDENT_TABLES = (BRONZE, SILVER, QUARANTINE, GOLD)
+MARKS = 1 << 24  # bits, one for each hash of a student id
 OPEN_RECORD = "_erasure"
 OPEN_SCHEMA = "table_name string, rows_before long, copied boolean"
 
@@ -38,13 +40,29 @@ def _open_record(spark: SparkSession, root: str) -> list:
     return record.collect() if record is not None else []  # a row per layer table
 
 
+def split_rows(rows: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely belong to none of ``students``, and the others, which are few.
+
+    Ids are marked in a table of bits that keeps its size, so that the first rows can stay where they are.
+    """
+    bit = F.pmod(F.xxhash64("student_id"), F.lit(MARKS))
+    marks = (students.select(F.floor(bit / 64).alias("_word"), (bit % 64).cast("int").alias("_bit"))
+             .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    marked = (rows.withColumn("_at", F.floor(bit / 64)).join(F.broadcast(marks), F.col("_at") == F.col("_word"), "left")
+              .withColumn("_likely", F.coalesce(F.getbit("_bits", (bit % 64).cast("int")) == 1, F.lit(False))))
+    return (marked.where("not _likely").select(*rows.columns), marked.where("_likely").select(*rows.columns))
+
+
 def _copy_kept_rows(spark: SparkSession, root: str, students: DataFrame, storage: str) -> list[str]:
     """Store what stays of each table that holds one of ``students``; return the names of these tables."""
     found = []
     for table in STUDENT_TABLES:
         rows = try_table_scan(spark, layer_path(root, table), storage)
-        if rows is not None and not rows.join(students, "student_id", "left_semi").isEmpty():
-            kept = rows.join(students, "student_id", "left_anti").select(*rows.columns)
+        if rows is None:
+            continue
+        others, likely = split_rows(rows, students)
+        if not likely.join(students, "student_id", "left_semi").isEmpty():
+            kept = others.unionByName(likely.join(students, "student_id", "left_anti").select(*rows.columns))
             table_overwrite(kept, _copy_path(root, table), storage)
             found.append(table)
     return found

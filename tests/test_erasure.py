@@ -80,3 +80,13 @@ def test_a_rerun_completes_a_stopped_erasure(spark, rows, asked, wanted, monkeyp
     report = {r.table_name: (r.rows_before, r.rows_after) for r in erasure.erase_students(spark, root, asked).collect()}
     assert contents(spark, root) == wanted
     assert report == {t: (before[t], sum(wanted[t].values())) for t in medallion.LAYER_TABLES}
+
+
+def test_rows_of_other_students_are_told_apart_without_a_shuffle(spark, rows, asked):
+    students = asked.where("student_id is not null").distinct()
+    others, likely = erasure.split_rows(rows, students)
+    assert rows_of_spark(others.union(likely)) == rows_of_spark(rows)
+    assert others.join(students, "student_id", "left_semi").isEmpty()
+    assert likely.where("student_id % 5 <> 0").isEmpty()
+    with_plan = others._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in with_plan and "BroadcastHashJoin" in with_plan

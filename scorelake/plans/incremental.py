@@ -103,9 +103,9 @@ def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, label: s
     batch = batch.where("student_id is not null")
     touched = [row[0] for row in batch.select(bucket).distinct().collect()]  # at most ``buckets``
     if touched:
-        merged = versions.merge_latest(_read(spark, [stored[b] for b in touched if b in stored]), batch)
+        merged = versions.merge_latest(_read(spark, [stored[b] for b in touched if b in stored]), batch, bucket)
         target = os.path.join(table_root, f"v-{uuid.uuid4().hex}")
-        merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(target)
+        merged.write.partitionBy("_bucket").parquet(target)
         at = dt.datetime.now(dt.timezone.utc)
         for number, rows in spark.read.parquet(target).groupBy(F.col("_bucket").cast("long")).count().collect():
             stored[number] = (os.path.join(target, f"_bucket={number}"), label, rows, at, number, buckets)

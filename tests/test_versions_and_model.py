@@ -10,6 +10,7 @@ from scorelake.plans import incremental
 from scorelake.plans import score_jobs as J
 from scorelake.plans import score_sql as S
 from scorelake.session import new_run_folder
+from scorelake.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck, rows_of_spark
 
 
@@ -74,3 +75,13 @@ def test_early_warning_beats_majority_on_holdout(spark, sf01):
     neg = hold[~actual].fail_probability.to_numpy()
     auc = ((pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean())
     assert auc > 0.8
+
+
+def test_a_merge_into_buckets_moves_stored_rows_once(spark, sf001):
+    rows = read_table(spark, sf001, "score_rows")
+    stored = versions.latest_score_upsert(rows.where("row_no % 2 = 0"))
+    merged = versions.merge_latest(stored, rows, incremental.bucket_of(8))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    top = merged._jdf.queryExecution().executedPlan().toString().split("Union")[0]
+    assert "RepartitionByExpression" in plan and top.count("Exchange") == 1
+    assert rows_of_spark(merged.drop("_bucket")) == rows_of_spark(versions.latest_score_upsert(rows))

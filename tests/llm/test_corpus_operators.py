@@ -313,3 +313,19 @@ def test_toxicity_is_learnt_from_few_labels():
     network = toxicity.train(texts[:300], answers[:300], [None] * 300)
     found = network.score(*utf8_column(pa.array(texts[300:]))) >= toxicity.TOXIC
     assert found[answers[300:] == 1].mean() > 0.8 and found[answers[300:] == 0].mean() < 0.05
+
+
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    r, common = random.Random(5), words(11, 200)
+    # made-up words in place of insults, each in a few texts only
+    rude = [f"{w}rude" for w in words(13, 20)]
+    answers = [int(i % 4 == 0) for i in range(600)]
+    texts = [" ".join([*r.choices(common, k=30), *(a * [rude[i // 4 % 20]] * 2)]) for i, a in enumerate(answers)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, a, "en") for i, a in enumerate(answers)], "doc_id bigint, toxic int, lang string")
+    network = toxicity.learn(docs, labels, training_rows=150)  # four blocks
+    slots, _ = toxicity.word_slots(*utf8_column(pa.array([" ".join(rude)])))
+    counted = np.exp(network.languages[slots[0][:20], 0])
+    assert (counted > np.exp(network.languages).min() * 8).all()  # 8 or more texts hold each, twice
+    found = {row["doc_id"]: row["predicted"] for row in toxicity.score_toxicity(docs, labels, training_rows=150).collect()}
+    assert np.mean([found[i] == a for i, a in enumerate(answers)]) > 0.95

@@ -123,6 +123,28 @@ def test_only_lines_in_question_leave_their_documents(spark):
     assert found == [{"node": nodes[1], "text": "said twice"}]
 
 
+def test_documents_that_lose_no_line_stay_where_they_are(spark):
+    rows = [(i, f"{i * 7919} alone") for i in range(60)] + [(60 + i, f"said twice\nown {i * 104729}") for i in range(2)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3).withColumn("part", F.spark_partition_id())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lines.drop_repeated_lines(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(found) == 62 and len({r["part"] for r in found}) == 3
+    assert len({(r["part"], r["now"]) for r in found if r["doc_id"] < 60}) == len({r["now"] for r in found if r["doc_id"] < 60}) == 3
+
+
+def test_only_unlinked_nodes_with_like_sketches_are_compared():
+    texts = ["one line of some length", "one line of some length!", "quite another text", "one line of some length?"]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array(texts)], ["node", "text"])
+    cell = pa.Table.from_batches(minhash.sketched(lines._line_shingles)(iter([rows]))).append_column(
+        "own", pa.array([0, 0, 2, 3])).append_column("cell", pa.array([5] * 4))
+    pairs = [tuple(row.values()) for batch in minhash.likely_pairs(0.8)(iter(cell.to_batches())) for row in batch.to_pylist()]
+    assert sorted(pairs) == [(0, 3), (1, 3)]
+
+
 def test_sketches_never_hide_a_like_pair():
     r = random.Random(3)
     texts = [text for _, text in made_up_docs(150)] + ["".join(r.choice("ab") for _ in range(n)) for n in range(40)]

@@ -220,6 +220,21 @@ def test_fingerprint_job_names_near_duplicate_groups(spark, odd_docs, tmp_path):
     assert groups[3] == groups[4] == groups[5] == 3 and groups[6] == 6 and groups[None] is None
 
 
+def test_groups_travel_with_their_documents(spark):
+    docs = spark.createDataFrame([(i, f"text {i} {n}") for i in (None, *range(40)) for n in range(1 + (i or 0) % 3)], "doc_id bigint, text string")
+    groups = spark.createDataFrame([(i, i // 4) for i in range(50) if i % 5], "doc_id bigint, component_id bigint")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = fingerprints.with_edited_neighbour(docs, groups).collect()
+        plain = fingerprints.with_edited_neighbour(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert all(r["component_id"] == (r["doc_id"] // 4 if r["doc_id"] and r["doc_id"] % 5 else None) for r in found)
+    assert sorted(map(repr, (r[:-1] for r in found))) == sorted(map(repr, (r[:] for r in plain)))
+    assert len(found) == docs.count()
+
+
 def test_exact_similarities():
     r = np.random.default_rng(0)
     a, b = ([np.unique(r.integers(0, 50, n)).astype(np.uint64) for n in sizes] for sizes in ((5, 30, 0), (0, 60)))

@@ -123,6 +123,20 @@ def test_only_lines_in_question_leave_their_documents(spark):
     assert found == [{"node": nodes[1], "text": "said twice"}]
 
 
+def test_repeated_lines_are_found_in_two_readings_of_the_documents(spark):
+    """One reading for the keys, one for the places and texts of lines."""
+    readings = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        readings.add(1)
+        return text
+    rows = [(i, f"said by all\n{chr(97 + i) * 9}") for i in range(20)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("text", F.udf(read, "string").asNondeterministic()("text"))
+    found = sorted((r["doc_id"], r["line"]) for r in lines.repeated_lines(docs).collect())
+    assert found == [(i, 0) for i in range(1, 20)]
+    assert readings.value == 2 * len(rows)
+
+
 def test_documents_that_lose_no_line_stay_where_they_are(spark):
     rows = [(i, f"{i * 7919} alone") for i in range(60)] + [(60 + i, f"said twice\nown {i * 104729}") for i in range(2)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3).withColumn("part", F.spark_partition_id())
